@@ -153,3 +153,23 @@ def approx_daily_active_players(spark: SparkSession, data_dir: str, lg_k: int =
     return _activity(spark, data_dir).groupBy("event_date").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("player_id", lg_k)).cast("double").alias("active_players")
     )
+
+
+def daily_player_sketches(spark: SparkSession, data_dir: str, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Per day, a mergeable HyperLogLog sketch of its players and the day's estimate.
+
+    Stored once, the sketches answer distinct-player questions over any set of days (weeks,
+    months, rolling windows) by merging, without reading activity again.
+    """
+    daily = _activity(spark, data_dir).groupBy("event_date").agg(F.hll_sketch_agg("player_id", lg_k).alias("sketch"))
+    return daily.select(
+        "event_date", "sketch", F.hll_sketch_estimate("sketch").cast("double").alias("active_players")
+    )
+
+
+def weekly_active_players(spark: SparkSession, data_dir: str, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Approximate distinct players per ISO week (weeks start on Monday), from merged daily sketches."""
+    daily = daily_player_sketches(spark, data_dir, lg_k)
+    return daily.groupBy(F.date_trunc("week", F.col("event_date")).cast("date").alias("week_start")).agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("active_players")
+    )

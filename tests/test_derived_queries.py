@@ -6,6 +6,7 @@ import os
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from sparkpatterns.plans import activity, rides, staff
 from tests.compare import normalise
@@ -96,3 +97,21 @@ def test_driver_report_combines_its_parts(spark, folder):
     )
     assert report.count() == 12
     assert normalise(report.collect()) == normalise(parts.collect())
+
+
+def test_weekly_active_players_within_bounds(spark, folder):
+    act = spark.read.parquet(os.path.join(folder, "activity.parquet"))
+    weeks = act.select(F.date_trunc("week", "event_date").cast("date").alias("w"), "player_id").distinct()
+    exact = {r[0]: r[1] for r in weeks.groupBy("w").count().collect()}
+    got = {r.week_start: r.active_players for r in activity.weekly_active_players(spark, folder).collect()}
+    assert got.keys() == exact.keys()
+    for week, n in exact.items():
+        assert abs(got[week] - n) <= 0.05 * n
+        if n <= 100:
+            assert got[week] == n
+
+
+def test_daily_sketches_carry_the_daily_estimate(spark, folder):
+    sketches = {r.event_date: r.active_players for r in activity.daily_player_sketches(spark, folder).collect()}
+    daily = {r.event_date: r.active_players for r in activity.approx_daily_active_players(spark, folder).collect()}
+    assert sketches == daily
