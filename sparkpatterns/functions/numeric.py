@@ -49,3 +49,15 @@ def exact_compare(a_num: Column, a_den: Column, b_num: Column, b_den: Column) ->
     left = a_num.cast("decimal(38,0)") * b_den.cast("decimal(38,0)")
     right = b_num.cast("decimal(38,0)") * a_den.cast("decimal(38,0)")
     return F.when(left > right, 1).when(left < right, -1).otherwise(0)
+
+
+def exact_mean_key(total: Column, count: Column, digits: int = 20) -> Column:
+    """An integer sort key that orders means ``total / count`` exactly.
+
+    The key is ``total * 10**digits / count`` truncated. Two different means with counts
+    below ``10**(digits / 2)`` differ by more than ``10**-digits``, so their keys differ, and
+    equal means give equal keys. ``total`` is an integer column up to about 10**17.
+    """
+    a = total.cast("decimal(38,0)") * F.lit(str(10**digits)).cast("decimal(38,0)")
+    c = count.cast("decimal(38,0)")
+    return ((a - a % c) / c).cast("decimal(38,0)")

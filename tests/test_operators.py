@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import random
+from fractions import Fraction
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from sparkpatterns.functions.numeric import half_up_ratio
+from sparkpatterns.functions.numeric import exact_mean_key, half_up_ratio
 from sparkpatterns.operators.graphs import common_neighbour_counts, undirected_edges
 from sparkpatterns.operators.intervals import merge_intervals
 from sparkpatterns.operators.ordered import consecutive_runs, id_bucket, prefix_scan
@@ -101,3 +102,12 @@ def test_half_up_ratio_is_exact(spark):
         q = (Decimal(abs(n)) / Decimal(d)).quantize(Decimal("0.001"), rounding=ROUND_HALF_UP)
         assert r == (q if n >= 0 else -q)
     assert df.select(half_up_ratio(F.lit(1), F.lit(0))).first()[0] is None
+
+
+def test_exact_mean_key_orders_close_fractions(spark):
+    pairs = [(10**9, 10**9 - 1), (10**9 + 1, 10**9), (7, 3), (14, 6), (-5, 2), (-3, 1), (0, 4)]
+    df = spark.createDataFrame(pairs, "s BIGINT, c BIGINT")
+    keys = {(s, c): k for s, c, k in df.select("s", "c", exact_mean_key(F.col("s"), F.col("c"))).collect()}
+    ordered = sorted(pairs, key=lambda p: keys[p])
+    assert ordered == sorted(pairs, key=lambda p: Fraction(*p))
+    assert keys[(7, 3)] == keys[(14, 6)]
