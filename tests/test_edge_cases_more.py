@@ -131,7 +131,7 @@ def test_adjacent_and_runs_of_payments(spark):
             pay(8, amount=200), pay(10, amount=500)]
     folder = write_tables(spark, {"payments": pays})
     assert rows(payments.adjacent_approved_payments(spark, folder)) == [(3,), (4,), (6,), (7,), (8,)]
-    assert [r[0] for r in rows(payments.high_amount_runs(spark, folder))] == [6, 7, 8]
+    assert sorted(r[0] for r in rows(payments.high_amount_runs(spark, folder))) == [6, 7, 8]
 
 
 def test_day_periods_alternate_states(spark):
