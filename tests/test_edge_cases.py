@@ -146,7 +146,7 @@ def test_swap_keeps_odd_last(spark):
 def test_condition_prefix_is_token_start_and_case_sensitive(spark):
     staff_rows = [emp(1, cond="DIAB17"), emp(2, cond="X DIAB12"), emp(3, cond="XDIAB1"), emp(4, cond="diab1"), emp(5)]
     folder = write_tables(spark, {"employee": staff_rows})
-    assert [r[0] for r in rows(staff.employees_with_condition_prefix(spark, folder))] == [1, 2]
+    assert sorted(r[0] for r in rows(staff.employees_with_condition_prefix(spark, folder))) == [1, 2]
 
 
 def test_reporting_chain_with_loop_and_unknown_manager(spark):
