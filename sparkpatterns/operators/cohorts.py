@@ -22,3 +22,25 @@ def return_flags(activity: DataFrame, entity: str, day: str, days: int = 1) -> D
     return firsts.join(shifted, [entity, "first_day"], "left").select(
         entity, "first_day", F.coalesce(F.col("returned"), F.lit(False)).alias("returned")
     )
+
+
+def cohort_returns(activity: DataFrame, entity: str, day: str, offsets: tuple[int, ...]) -> DataFrame:
+    """One row per entity: ``first_day`` and a boolean ``returned_<k>`` per offset ``k``.
+
+    Each active day is shifted back by every offset in one pass (``inline``), and a single
+    equi-join on ``(entity, first_day)`` finds all returns, as in :func:`return_flags`.
+    """
+    entity_days = activity.where(F.col(entity).isNotNull() & F.col(day).isNotNull()).select(entity, day).distinct()
+    firsts = entity_days.groupBy(entity).agg(F.min(day).alias("first_day"))
+    shifted = entity_days.select(
+        entity,
+        F.inline(
+            F.array(*[F.struct(F.date_sub(F.col(day), k).alias("first_day"), F.lit(k).alias("offset")) for k in offsets])
+        ),
+    )
+    hits = firsts.join(shifted, [entity, "first_day"]).groupBy(entity).agg(
+        *[F.max(F.col("offset") == k).alias(f"returned_{k}") for k in offsets]
+    )
+    return firsts.join(hits, entity, "left").select(
+        entity, "first_day", *[F.coalesce(F.col(f"returned_{k}"), F.lit(False)).alias(f"returned_{k}") for k in offsets]
+    )

@@ -6,11 +6,12 @@ to distinct player-days or use partial aggregates before anything is keyed by pl
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkpatterns.functions.numeric import half_up_ratio
-from sparkpatterns.operators.cohorts import return_flags
+from sparkpatterns.operators.cohorts import cohort_returns, return_flags
+from sparkpatterns.operators.ordered import id_bucket, prefix_scan
 from sparkpatterns.operators.spines import integer_spine
 from sparkpatterns.sources import read_table
 
@@ -85,18 +86,15 @@ def weighted_median_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median games played per (distinct) activity row, from a value-frequency table.
 
     The median is the mean of the values whose cumulative frequency from either end reaches
-    half the total; the ordered window runs over distinct values only.
+    half the total. The cumulative counts are an ordered scan over distinct values, bucketed
+    by value range; the count from the top is the total minus the count below.
     """
     freq = _activity(spark, data_dir).distinct().groupBy(F.col("games_played").alias("v")).agg(
         F.count(F.lit(1)).alias("f")
     )
-    order = Window.orderBy("v")
-    framed = freq.select(
-        "v",
-        F.sum("f").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("up"),
-        F.sum("f").over(order.rowsBetween(0, Window.unboundedFollowing)).alias("down"),
-        F.sum("f").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("t"),
-    )
+    up = prefix_scan(freq, [F.col("v")], [id_bucket("v")], sums={"up": F.col("f")}, position=None)
+    total = freq.agg(F.sum("f").alias("t"))
+    framed = up.crossJoin(F.broadcast(total)).withColumn("down", F.col("t") - F.col("up") + F.col("f"))
     middle = framed.where((F.col("up") * 2 >= F.col("t")) & (F.col("down") * 2 >= F.col("t")))
     return middle.agg(
         half_up_ratio(F.sum("v"), F.count(F.lit(1)), scale=1, precision=10).alias("median")
@@ -173,3 +171,34 @@ def weekly_active_players(spark: SparkSession, data_dir: str, lg_k: int = HLL_LG
     return daily.groupBy(F.date_trunc("week", F.col("event_date")).cast("date").alias("week_start")).agg(
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("active_players")
     )
+
+
+def retention_curve(spark: SparkSession, data_dir: str, offsets: tuple[int, ...] = (1, 7, 30)) -> DataFrame:
+    """Per install day: new players and the share active again exactly ``k`` days later, for each
+    offset ``k`` (columns ``day_<k>_retention``, half up to 2 decimals)."""
+    flags = cohort_returns(_activity(spark, data_dir), "player_id", "event_date", offsets)
+    return flags.groupBy(F.col("first_day").alias("install_dt")).agg(
+        F.count(F.lit(1)).alias("installs"),
+        *[
+            half_up_ratio(F.count_if(f"returned_{k}"), F.count(F.lit(1))).alias(f"day_{k}_retention")
+            for k in offsets
+        ],
+    )
+
+
+RETENTION_CURVE_SQL = """
+WITH d AS (SELECT DISTINCT player_id, event_date FROM activity),
+     f AS (SELECT player_id, min(event_date) AS fd FROM d GROUP BY 1),
+     r AS (SELECT f.player_id, f.fd,
+                  EXISTS (SELECT 1 FROM d WHERE d.player_id = f.player_id AND d.event_date = f.fd + 1) AS r1,
+                  EXISTS (SELECT 1 FROM d WHERE d.player_id = f.player_id AND d.event_date = f.fd + 7) AS r7,
+                  EXISTS (SELECT 1 FROM d WHERE d.player_id = f.player_id AND d.event_date = f.fd + 30) AS r30
+           FROM f),
+     g AS (SELECT fd, count(*) AS n, count(*) FILTER (WHERE r1) AS k1, count(*) FILTER (WHERE r7) AS k7,
+                  count(*) FILTER (WHERE r30) AS k30 FROM r GROUP BY fd)
+SELECT fd AS install_dt, n::BIGINT AS installs,
+       CAST(((200 * k1 + n) // (2 * n)) / 100.0 AS DECIMAL(5,2)) AS day_1_retention,
+       CAST(((200 * k7 + n) // (2 * n)) / 100.0 AS DECIMAL(5,2)) AS day_7_retention,
+       CAST(((200 * k30 + n) // (2 * n)) / 100.0 AS DECIMAL(5,2)) AS day_30_retention
+FROM g
+"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkpatterns.operators.ordered import day_runs, prefix_scan
+from sparkpatterns.operators.ordered import day_runs, id_bucket, prefix_scan
 from sparkpatterns.sources import read_table
 
 
@@ -133,14 +133,15 @@ def longest_match_streak(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's longest run of consecutive won matches, ordered by day then match id,
     whatever the days between them (0 if none).
 
-    Matches are numbered by an ordered scan bucketed by day, with a running count of wins;
+    Matches are numbered by an ordered scan bucketed by day and match-id range, with a
+    running count of wins;
     ``position - wins`` counts the losses so far, which is constant along a winning run.
     """
     pm = _player_matches(spark, data_dir)
     scanned = prefix_scan(
         pm,
         order_by=[F.col("match_day"), F.col("match_id")],
-        buckets=[F.col("match_day")],
+        buckets=[F.col("match_day"), id_bucket("match_id")],
         partition_by=["player"],
         sums={"wins": F.col("won").cast("long")},
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkpatterns.operators.hierarchy import chain_to_root
@@ -252,8 +252,8 @@ def tiered_hiring_budget(
 
     Tiers are served in order; a tier hires while the running sum of its salaries fits the
     budget left by earlier tiers. Candidates are first reduced to ``(tier, salary, count)``,
-    so the running sums run over distinct salaries and a tied salary group is cut
-    arithmetically. One row per tier, in tier order, 0 when none is hired.
+    so the running sums run over distinct salaries (an ordered scan bucketed by salary range)
+    and a tied salary group is cut arithmetically. One row per tier, in tier order, 0 when none is hired.
     """
     cands = (
         _employee(spark, data_dir)
@@ -261,8 +261,16 @@ def tiered_hiring_budget(
         .groupBy("experience", "salary")
         .agg(F.count(F.lit(1)).alias("c"))
     )
-    before = Window.partitionBy("experience").orderBy("salary").rowsBetween(Window.unboundedPreceding, -1)
-    cands = cands.withColumn("spent_before", F.coalesce(F.sum(F.col("salary") * F.col("c")).over(before), F.lit(0)))
+    # Running cost per tier over salary buckets, so a tier with very many distinct salaries is
+    # still scanned by many tasks.
+    cands = prefix_scan(
+        cands,
+        order_by=[F.col("salary")],
+        buckets=[id_bucket("salary")],
+        partition_by=["experience"],
+        sums={"spent_upto": F.col("salary") * F.col("c")},
+        position=None,
+    ).withColumn("spent_before", F.col("spent_upto") - F.col("salary") * F.col("c"))
 
     left = spark.range(1).select(F.lit(budget).cast("long").alias("left"))
     results = []

@@ -12,7 +12,7 @@ from sparkpatterns.plans import activity, calls, league, payments, rides, shop,
 
 MODULES = [payments, shop, staff, activity, rides, calls, league]
 #: Queries that attach a one-row aggregate (a proven single row) to every row.
-ONE_ROW_BROADCASTS = {"customers_covering_all_categories", "tiered_hiring_budget"}
+ONE_ROW_BROADCASTS = {"customers_covering_all_categories", "tiered_hiring_budget", "weighted_median_games"}
 
 
 def _queries():
