@@ -93,8 +93,8 @@ def weighted_median_games(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("f")
     )
     up = prefix_scan(freq, [F.col("v")], [id_bucket("v")], sums={"up": F.col("f")}, position=None)
-    total = freq.agg(F.sum("f").alias("t"))
-    framed = up.crossJoin(F.broadcast(total)).withColumn("down", F.col("t") - F.col("up") + F.col("f"))
+    total = freq.agg(F.sum("f")).scalar()
+    framed = up.withColumn("t", total).withColumn("down", F.col("t") - F.col("up") + F.col("f"))
     middle = framed.where((F.col("up") * 2 >= F.col("t")) & (F.col("down") * 2 >= F.col("t")))
     return middle.agg(
         half_up_ratio(F.sum("v"), F.count(F.lit(1)), scale=1, precision=10).alias("median")

@@ -272,10 +272,12 @@ def tiered_hiring_budget(
         position=None,
     ).withColumn("spent_before", F.col("spent_upto") - F.col("salary") * F.col("c"))
 
-    left = spark.range(1).select(F.lit(budget).cast("long").alias("left"))
+    # The budget left for a tier is the budget minus what earlier tiers spent: a scalar
+    # subquery per earlier tier, each evaluated once.
+    left = F.lit(budget).cast("long")
     results = []
     for i, tier in enumerate(tiers):
-        tier_rows = cands.where(F.col("experience") == tier).crossJoin(F.broadcast(left))
+        tier_rows = cands.where(F.col("experience") == tier).withColumn("left", left)
         room = F.col("left") - F.col("spent_before")
         fits = F.when(F.col("salary") <= 0, F.col("c")).otherwise(F.least(F.col("c"), F.floor(room / F.col("salary"))))
         hired = F.when(room < 0, F.lit(0)).otherwise(F.greatest(fits, F.lit(0))).cast("long")
@@ -284,7 +286,7 @@ def tiered_hiring_budget(
             F.coalesce(F.sum(hired * F.col("salary")), F.lit(0)).alias("spent"),
         )
         results.append(step.select(F.lit(i).alias("_i"), F.lit(tier).alias("experience"), F.col("hired").cast("long").alias("accepted_candidates")))
-        left = left.crossJoin(F.broadcast(step)).select((F.col("left") - F.col("spent")).alias("left"))
+        left = left - step.select("spent").scalar()
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)

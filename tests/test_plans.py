@@ -11,8 +11,6 @@ import pytest
 from sparkpatterns.plans import activity, calls, league, payments, rides, shop, staff
 
 MODULES = [payments, shop, staff, activity, rides, calls, league]
-#: Queries that attach a one-row aggregate (a proven single row) to every row.
-ONE_ROW_BROADCASTS = {"customers_covering_all_categories", "tiered_hiring_budget", "weighted_median_games"}
 
 
 def _queries():
@@ -34,10 +32,9 @@ def _plan(df) -> str:
 @pytest.mark.parametrize("fn", list(_queries()))
 def test_plan_stays_in_the_jvm(spark, data_root, fn):
     plan = _plan(fn(spark, os.path.join(data_root, "sf0.001")))
-    for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "CartesianProduct"):
+    for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "CartesianProduct",
+                 "BroadcastNestedLoopJoin"):
         assert node not in plan
-    if fn.__name__ not in ONE_ROW_BROADCASTS:
-        assert "BroadcastNestedLoopJoin" not in plan
 
 
 @pytest.mark.parametrize(
