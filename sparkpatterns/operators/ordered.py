@@ -9,7 +9,7 @@ window for any bucket choice that respects the order.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -36,6 +36,8 @@ def prefix_scan(
     partition_by: Sequence[str] = (),
     sums: Mapping[str, Column] | None = None,
     position: str | None = "position",
+    coarse: Callable[[list[Column]], Sequence[Column]] | None = None,
+    _level: int = 0,
 ) -> DataFrame:
     """Add a 1-based row number and running sums over ``order_by`` within ``partition_by``.
 
@@ -43,14 +45,20 @@ def prefix_scan(
     and rows that tie on ``order_by`` share a bucket. A bucket is the unit of local work, so it
     should hold a bounded number of rows (see :func:`id_bucket`).
 
+    The table of buckets is scanned by one window per partition. When a partition can hold
+    very many buckets (continuous values, long text keys), ``coarse`` maps the bucket columns
+    to coarser, still order-preserving buckets, and the bucket table is scanned the same way
+    one level up, so no window ever sees an unbounded number of rows.
+
     ``sums`` maps output names to value columns. A running sum counts the current row and all
     earlier rows; NULL values add nothing, and the sum stays NULL until a non-NULL value has
     been seen. Partition keys may be NULL; NULL keys form one partition, as in a window.
     """
     sums = dict(sums or {})
     keys = list(partition_by)
-    bcols = [f"_pb{i}" for i in range(len(buckets))]
-    vcols = {name: f"_pv{i}" for i, name in enumerate(sums)}
+    t = f"_p{_level}"  # internal column prefix, distinct per nesting level
+    bcols = [f"{t}b{i}" for i in range(len(buckets))]
+    vcols = {name: f"{t}v{i}" for i, name in enumerate(sums)}
     staged = df.select(
         "*",
         *[b.alias(n) for b, n in zip(buckets, bcols)],
@@ -58,24 +66,41 @@ def prefix_scan(
     )
 
     per_bucket = staged.groupBy(*keys, *bcols).agg(
-        F.count(F.lit(1)).alias("_pn"),
+        F.count(F.lit(1)).alias(f"{t}n"),
         *[F.sum(v).alias(f"{v}_s") for v in vcols.values()],
         *[F.count(v).alias(f"{v}_c") for v in vcols.values()],
     )
-    before = Window.partitionBy(*keys).orderBy(*bcols).rowsBetween(Window.unboundedPreceding, -1)
-    okeys = {k: f"_pk_{k}" for k in keys + bcols}
-    offsets = per_bucket.select(
-        *[F.col(k).alias(okeys[k]) for k in keys + bcols],
-        F.coalesce(F.sum("_pn").over(before), F.lit(0)).alias("_po_n"),
-        *[F.sum(f"{v}_s").over(before).alias(f"{v}_os") for v in vcols.values()],
-        *[F.coalesce(F.sum(f"{v}_c").over(before), F.lit(0)).alias(f"{v}_oc") for v in vcols.values()],
-    )
+    okeys = {k: f"{t}k_{k}" for k in keys + bcols}
+    if coarse is None:
+        before = Window.partitionBy(*keys).orderBy(*bcols).rowsBetween(Window.unboundedPreceding, -1)
+        offsets = per_bucket.select(
+            *[F.col(k).alias(okeys[k]) for k in keys + bcols],
+            F.coalesce(F.sum(f"{t}n").over(before), F.lit(0)).alias(f"{t}o_n"),
+            *[F.sum(f"{v}_s").over(before).alias(f"{v}_os") for v in vcols.values()],
+            *[F.coalesce(F.sum(f"{v}_c").over(before), F.lit(0)).alias(f"{v}_oc") for v in vcols.values()],
+        )
+    else:
+        # Running totals over the bucket table, bucketed once more; an exclusive offset is the
+        # running total minus the bucket's own total.
+        bucket_order = [F.col(b) for b in bcols]
+        up = {f"{t}u_n": F.col(f"{t}n")}
+        up.update({f"{v}_us": F.col(f"{v}_s") for v in vcols.values()})
+        up.update({f"{v}_uc": F.col(f"{v}_c") for v in vcols.values()})
+        scanned = prefix_scan(
+            per_bucket, bucket_order, list(coarse(bucket_order)), keys, up, position=None, _level=_level + 1
+        )
+        offsets = scanned.select(
+            *[F.col(k).alias(okeys[k]) for k in keys + bcols],
+            (F.col(f"{t}u_n") - F.col(f"{t}n")).alias(f"{t}o_n"),
+            *[(F.col(f"{v}_us") - F.coalesce(F.col(f"{v}_s"), F.lit(0))).alias(f"{v}_os") for v in vcols.values()],
+            *[(F.col(f"{v}_uc") - F.col(f"{v}_c")).alias(f"{v}_oc") for v in vcols.values()],
+        )
 
     local = Window.partitionBy(*keys, *bcols).orderBy(*order_by)
     upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     staged = staged.select(
         "*",
-        F.row_number().over(local).alias("_pl_n"),
+        F.row_number().over(local).alias(f"{t}l_n"),
         *[F.sum(v).over(upto).alias(f"{v}_ls") for v in vcols.values()],
         *[F.count(v).over(upto).alias(f"{v}_lc") for v in vcols.values()],
     )
@@ -83,7 +108,7 @@ def prefix_scan(
 
     out = [F.col(c) for c in df.columns]
     if position:
-        out.append((F.col("_po_n") + F.col("_pl_n")).cast("long").alias(position))
+        out.append((F.col(f"{t}o_n") + F.col(f"{t}l_n")).cast("long").alias(position))
     for name, v in vcols.items():
         seen = F.col(f"{v}_oc") + F.col(f"{v}_lc")
         total = F.coalesce(F.col(f"{v}_os"), F.lit(0)) + F.coalesce(F.col(f"{v}_ls"), F.lit(0))

@@ -142,6 +142,7 @@ def longest_match_streak(spark: SparkSession, data_dir: str) -> DataFrame:
         pm,
         order_by=[F.col("match_day"), F.col("match_id")],
         buckets=[F.col("match_day"), id_bucket("match_id")],
+        coarse=lambda b: [b[0]],
         partition_by=["player"],
         sums={"wins": F.col("won").cast("long")},
     )

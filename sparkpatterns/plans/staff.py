@@ -154,8 +154,9 @@ SELECT department, employee_id, employee, salary FROM s WHERE r <= 3
 def median_salary_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The middle one (odd size) or two (even size) employees per department by salary, then id.
 
-    Positions come from an ordered scan bucketed by ``(salary, id range)``, so the large
-    department is numbered by many tasks rather than one.
+    Positions come from an ordered scan bucketed by ``(salary, id range)``, with the buckets
+    themselves scanned by salary range, so the large department is numbered by many tasks
+    whether its salaries are all distinct or heavily tied.
     """
     emp = _employee(spark, data_dir).where(F.col("salary").isNotNull()).select(
         "employee_id", "department_id", "salary"
@@ -165,6 +166,7 @@ def median_salary_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         order_by=[F.col("salary"), F.col("employee_id")],
         buckets=[F.col("salary"), id_bucket("employee_id")],
         partition_by=["department_id"],
+        coarse=lambda b: [id_bucket(b[0])],
     )
     sizes = emp.groupBy("department_id").agg(F.count(F.lit(1)).alias("c"))
     joined = _join_null_safe(ranked, sizes, "department_id")

@@ -17,15 +17,18 @@ from sparkpatterns.operators.ordered import consecutive_runs, id_bucket, prefix_
 from sparkpatterns.operators.spines import integer_spine
 
 
-@pytest.mark.parametrize("width", [1, 3, 50, 1 << 16])
-def test_prefix_scan_equals_window(spark, width):
+@pytest.mark.parametrize("width,coarse", [(1, None), (3, None), (50, None), (1 << 16, None), (1, 7), (3, 2), (50, 1)])
+def test_prefix_scan_equals_window(spark, width, coarse):
     rnd = random.Random(width)
     data = [
         (rnd.choice([None, 1, 2, 3]), i, rnd.choice([None, rnd.randint(-5, 20)]))
         for i in rnd.sample(range(1000), 300)
     ]
     df = spark.createDataFrame(data, "g BIGINT, id BIGINT, v BIGINT")
-    got = prefix_scan(df, [F.col("id")], [id_bucket("id", width)], ["g"], {"run": F.col("v")})
+    two_level = None if coarse is None else (lambda b: [F.floor(b[0] / coarse)])
+    got = prefix_scan(
+        df, [F.col("id")], [id_bucket("id", width)], ["g"], {"run": F.col("v")}, coarse=two_level
+    )
     w = Window.partitionBy("g").orderBy("id")
     want = df.select(
         "g", "id", "v",
