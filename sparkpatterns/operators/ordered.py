@@ -25,6 +25,15 @@ def id_bucket(col: str | Column, width: int = ID_BUCKET_WIDTH) -> Column:
     return F.floor(c / F.lit(width)).cast("long")
 
 
+#: Fine id buckets grouped per coarse bucket when the bucket table itself is scanned.
+COARSE_BUCKET_FAN_IN = 1 << 12
+
+
+def coarse_id_buckets(fine: list[Column]) -> list[Column]:
+    """Coarser buckets over integer id buckets, for the second level of :func:`prefix_scan`."""
+    return [id_bucket(fine[0], COARSE_BUCKET_FAN_IN)]
+
+
 def _null_safe_on(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
     return reduce(lambda a, b: a & b, [left[x].eqNullSafe(right[y]) for x, y in pairs])
 
@@ -126,8 +135,9 @@ def consecutive_runs(
     """Label rows with distinct integer ids so that maximal runs of consecutive ids share a key.
 
     ``df`` must hold each id once per partition. The key is ``id - row_number`` over the ids
-    in order, which is constant along a run and changes at every gap. Row numbers come from
-    :func:`prefix_scan`, so no task sees more than one bucket of ids.
+    in order, which is constant along a run and changes at every gap. Row numbers come from a
+    two-level :func:`prefix_scan`, so no task sees more than one bucket of ids and the table of
+    buckets is itself scanned in ranges.
     """
     ranked = prefix_scan(
         df,
@@ -135,6 +145,7 @@ def consecutive_runs(
         buckets=[id_bucket(id_col, width)],
         partition_by=partition_by,
         position="_run_pos",
+        coarse=coarse_id_buckets,
     )
     return ranked.withColumn(run_col, F.col(id_col) - F.col("_run_pos")).drop("_run_pos")
 
