@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkpatterns.operators.joins import hot_split_join
 from sparkpatterns.sources.storage import checkpoint_root
 
 
@@ -40,8 +41,9 @@ def chain_to_root(nodes: DataFrame, id_col: str, parent_col: str, max_rounds: in
         hop = state.select(
             F.col("node").alias("h_node"), F.col("nxt").alias("h_nxt"), F.col("dist").alias("h_dist"), F.col("done").alias("h_done")
         )
-        moving = state.where(~F.col("done"))
-        stepped = moving.join(hop, moving.nxt == hop.h_node).select(
+        moving = state.where(~F.col("done")).withColumnRenamed("nxt", "h_node")
+        # Many chains pass through the same few managers: split those hot pointers off.
+        stepped = hot_split_join(moving, hop, ["h_node"]).select(
             "node",
             F.col("h_nxt").alias("nxt"),
             (F.col("dist") + F.col("h_dist")).alias("dist"),

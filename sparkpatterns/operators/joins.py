@@ -1,0 +1,55 @@
+"""Joining facts to per-key tables when a few keys hold a large share of the facts."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+#: How many of the most frequent keys are split off and joined by broadcast.
+HOT_KEYS = 256
+
+
+def _on(left: DataFrame, right: DataFrame, keys: Sequence[str], right_names: Sequence[str], null_safe: bool) -> Column:
+    eq = [left[k].eqNullSafe(right[r]) if null_safe else left[k] == right[r] for k, r in zip(keys, right_names)]
+    return reduce(lambda a, b: a & b, eq)
+
+
+def hot_split_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    null_safe: bool = False,
+    hot_keys: int = HOT_KEYS,
+) -> DataFrame:
+    """Join ``facts`` to ``lookup`` (at most one row per key) on ``keys``, skew-proof.
+
+    The ``hot_keys`` most frequent keys of ``facts`` come from a partial aggregate and a
+    bounded top-k, so at most ``hot_keys`` lookup rows are broadcast: facts of those keys are
+    joined where they lie, without a shuffle, and only the other facts take a shuffle join, in
+    which no key is larger than the ``hot_keys``-th most frequent. ``how`` is ``inner``,
+    ``left`` or ``left_semi``. With ``null_safe``, NULL keys match each other (as a window or
+    group does) instead of never matching. Output columns are the facts' columns followed by
+    the lookup's non-key columns.
+    """
+    keys = list(keys)
+    hidden = [f"_hk_{k}" for k in keys]
+    counts = facts.groupBy(*keys).agg(F.count(F.lit(1)).alias("_hn"))
+    hot = counts.orderBy(F.col("_hn").desc()).limit(hot_keys).select(*[F.col(k).alias(h) for k, h in zip(keys, hidden)])
+    hot_b = F.broadcast(hot)
+    is_hot = _on(facts, hot, keys, hidden, null_safe)
+    facts_hot = facts.join(hot_b, is_hot, "left_semi")
+    facts_cold = facts.join(hot_b, is_hot, "left_anti")
+
+    extra = [c for c in lookup.columns if c not in keys]
+    lk = lookup.select(*[F.col(k).alias(h) for k, h in zip(keys, hidden)], *extra)
+    lk_hot = lk.join(hot_b, _on(lk, hot, hidden, hidden, null_safe), "left_semi")
+
+    def joined(part: DataFrame, side: DataFrame) -> DataFrame:
+        out = part.join(side, _on(part, side, keys, hidden, null_safe), how)
+        return out if how == "left_semi" else out.drop(*hidden)
+
+    return joined(facts_hot, F.broadcast(lk_hot)).unionByName(joined(facts_cold, lk))

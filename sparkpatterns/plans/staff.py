@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkpatterns.operators.hierarchy import chain_to_root
+from sparkpatterns.operators.joins import hot_split_join
 from sparkpatterns.operators.ordered import id_bucket, prefix_scan
 from sparkpatterns.operators.ranking import dense_top_k
 from sparkpatterns.operators.spines import literal_column
@@ -23,11 +24,6 @@ def _employee(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "employee")
 
 
-def _join_null_safe(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    r = right.withColumnRenamed(key, "_rk")
-    return left.join(r, left[key].eqNullSafe(r["_rk"])).drop("_rk")
-
-
 def managers_with_reports(spark: SparkSession, data_dir: str, min_reports: int = 5) -> DataFrame:
     """Employees who directly manage at least ``min_reports`` employees (namesakes stay apart).
 
@@ -169,7 +165,7 @@ def median_salary_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         coarse=lambda b: [id_bucket(b[0])],
     )
     sizes = emp.groupBy("department_id").agg(F.count(F.lit(1)).alias("c"))
-    joined = _join_null_safe(ranked, sizes, "department_id")
+    joined = hot_split_join(ranked, sizes, ["department_id"], null_safe=True)
     c, pos = F.col("c"), F.col("position")
     middle = F.when(c % 2 == 1, pos == (c + 1) / 2).otherwise((pos == c / 2) | (pos == c / 2 + 1))
     return joined.where(middle).select("employee_id", "department_id", "salary")
@@ -188,11 +184,12 @@ WHERE (c % 2 = 1 AND k = (c + 1) // 2) OR (c % 2 = 0 AND k IN (c // 2, c // 2 +
 def department_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employee with the number of employees in its department (NULL is one department).
 
-    Sizes are an aggregate joined back null-safely, not a window over the big department.
+    Sizes are an aggregate joined back null-safely, not a window over the big department; the
+    largest departments' sizes are broadcast to their rows.
     """
     emp = _employee(spark, data_dir).select("employee_id", "department_id")
     sizes = emp.groupBy("department_id").agg(F.count(F.lit(1)).alias("team_size"))
-    return _join_null_safe(emp, sizes, "department_id").select("employee_id", "team_size")
+    return hot_split_join(emp, sizes, ["department_id"], null_safe=True).select("employee_id", "team_size")
 
 
 DEPARTMENT_HEADCOUNT_SQL = """
