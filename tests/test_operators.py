@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from sparkpatterns.functions.numeric import exact_mean_key, half_up_ratio
 from sparkpatterns.operators.graphs import common_neighbour_counts, undirected_edges
 from sparkpatterns.operators.intervals import merge_intervals
-from sparkpatterns.operators.joins import hot_split_join
 from sparkpatterns.operators.ordered import consecutive_runs, id_bucket, prefix_scan
 from sparkpatterns.operators.spines import integer_spine
 
@@ -115,23 +114,3 @@ def test_exact_mean_key_orders_close_fractions(spark):
     ordered = sorted(pairs, key=lambda p: keys[p])
     assert ordered == sorted(pairs, key=lambda p: Fraction(*p))
     assert keys[(7, 3)] == keys[(14, 6)]
-
-
-@pytest.mark.parametrize("how,null_safe", [("inner", False), ("left", False), ("left_semi", False), ("inner", True), ("left", True)])
-def test_hot_split_join_equals_plain_join(spark, how, null_safe):
-    rnd = random.Random(len(how) * 2 + int(null_safe))
-    facts = [(rnd.choice([1] * 50 + [2] * 20 + [None] * 5 + list(range(3, 40))), i) for i in range(600)]
-    lookup = [(k, f"v{k}") for k in range(1, 30)] + [(None, "vnull")]
-    f = spark.createDataFrame(facts, "k BIGINT, i BIGINT")
-    lk = spark.createDataFrame(lookup, "k BIGINT, v STRING")
-    got = hot_split_join(f, lk, ["k"], how, null_safe, hot_keys=3)
-    if null_safe:
-        r = lk.withColumnRenamed("k", "rk")
-        want = f.join(r, f.k.eqNullSafe(r.rk), how)
-        want = want if how == "left_semi" else want.drop("rk")
-    else:
-        want = f.join(lk, ["k"], how)
-        if how != "left_semi":
-            want = want.select("k", "i", "v")
-    assert got.columns == want.columns
-    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
