@@ -52,14 +52,17 @@ class RandomnessModel(NamedTuple):
 
 
 def _chain(samples: Iterable[str], uniform: float) -> np.ndarray:
-    """Transition probabilities, mixed with a ``uniform`` share so that none is zero."""
+    """Transition probabilities, mixed with a ``uniform`` share so that none is zero. After a
+    character that no sample has, the next one follows the samples' overall frequencies."""
     n = len(_ALPHABET) + 1
     counts = np.zeros((n, n))
     for s in samples:
         codes = _CODE[np.frombuffer(s.encode("ascii", "replace"), dtype=np.uint8) & 127]
         np.add.at(counts, (codes[:-1], codes[1:]), 1)
     rows = counts.sum(axis=1, keepdims=True)
-    return (1 - uniform) * np.divide(counts, rows, out=np.full_like(counts, 1 / n), where=rows > 0) + uniform / n
+    overall = counts.sum(axis=0) / counts.sum() if counts.any() else np.full(n, 1 / n)
+    share = np.divide(counts, rows, out=np.tile(overall, (n, 1)), where=rows > 0)
+    return (1 - uniform) * share + uniform / n
 
 
 def train_randomness(samples: Iterable[tuple[str, bool]]) -> RandomnessModel:
