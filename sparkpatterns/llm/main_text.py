@@ -26,6 +26,8 @@ from sparkpatterns.sources.tables import read_table
 #: A class belongs to the template when it occurs on this many pages and this share of the host's.
 LEAST_PAGES = 4
 LEAST_SHARE = 0.5
+#: Parts in which the pages of a host meet its template.
+HOST_PARTS = 64
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|title|svg|iframe)\b(?:[^'">]|"[^"]*"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"""
@@ -187,7 +189,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
                 texts.append("\n".join(main_blocks(page.as_py() or "", known[template])))
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
-    joined = pages.join(deduced, "host", "left").select("page_id", "url", "html", "template")
+    # one host may hold a large part of all pages: its pages are dealt to several tasks
+    salt = F.pmod(F.xxhash64("page_id", "url"), F.lit(HOST_PARTS)).alias("part")
+    deduced = deduced.select("host", "template", F.explode(F.expr(f"sequence(0L, {HOST_PARTS - 1}L)")).alias("part"))
+    joined = pages.select("*", salt).join(deduced, ["host", "part"], "left").select("page_id", "url", "html", "template")
     kind = pages.schema["page_id"].dataType.simpleString()
     out = joined.mapInArrow(extract, f"page_id {kind}, url string, text string")
     return out.withColumn("n_chars", F.length("text").cast("long"))
