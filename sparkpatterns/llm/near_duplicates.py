@@ -30,6 +30,9 @@ PERCENT = 75
 KEYS = 9
 WIDTH = 2
 
+#: Centres per bucket in every round of comparisons after the first, which has one.
+CENTRES = 8
+
 _SEEDS = mix(np.arange(1, 2 * KEYS * WIDTH + 1, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95)) | np.uint64(1)
 _PLACE = mix(np.arange(11, 11 + SHINGLE, dtype=np.uint64)) | np.uint64(1)
 
@@ -118,9 +121,10 @@ def linked_sets(sets: DataFrame, docs: DataFrame) -> DataFrame | None:
     ``sets`` holds (set_id, doc_id, n_shingles, keys), one row per distinct set; ``docs`` the texts.
 
     Comparing all pairs of a large table bucket would be quadratic, and only the components matter.
-    So each round compares the members of a bucket with a few centres of it, merges what is linked,
-    and goes on only with buckets whose members still lie in different components. The number of
-    centres doubles every round until each pair of such members has been compared or joined.
+    So the members of a bucket are compared with its centre, the member that meets most others
+    over all tables, as an original meets its edited copies. What is linked is merged. While that
+    goes on, buckets whose members still lie in different components get further centres, in the
+    same order; a bucket of up to ``CENTRES + 1`` members is thereby compared in full.
     """
     key = F.explode(
         F.transform(
@@ -132,58 +136,47 @@ def linked_sets(sets: DataFrame, docs: DataFrame) -> DataFrame | None:
             ),
         )
     )
-    entries = sets.select(key.alias("key"), "set_id", "n_shingles")
-    shared = (
-        entries.groupBy("key").agg(F.count(F.lit(1)).alias("size"), F.min("set_id").alias("centre")).where("size > 1")
-    )
-    members = written(entries.join(shared, "key"), "table-members")
-    if members.isEmpty():
+    entries = sets.select(key.alias("key"), "set_id")
+    shared = entries.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    entries = written(entries.join(shared, "key"), "table-entries")
+    if entries.isEmpty():
         return None
+    involved = entries.groupBy("set_id").agg(F.sum("size").alias("met"))
+    involved = written(involved.join(sets.select("set_id", "doc_id", "n_shingles"), "set_id"), "involved-sets")
+    members = written(entries.join(involved.select("set_id", "n_shingles", "met"), "set_id"), "table-members")
     # one text for each set that shares a bucket; only these texts are read from here on
-    involved = members.select("set_id").distinct().join(sets.select("set_id", "doc_id"), "set_id")
-    texts = written(
-        docs.select("doc_id", "text").join(involved, "doc_id").groupBy("doc_id", "set_id").agg(F.first("text").alias("text")),
-        "texts",
-    )
-
-    close = "100 * least(n_a, n_b) >= {0} * greatest(n_a, n_b)".format(PERCENT)
-    side = F.col("set_id").alias("b"), F.col("n_shingles").alias("n_b")
-    sizes = members.select(F.col("set_id").alias("a"), F.col("n_shingles").alias("n_a")).distinct()
-    pairs = members.where("set_id <> centre").select(F.col("centre").alias("a"), *side).distinct()
-    tested = written(pairs.join(sizes, "a").where(close).select("a", "b"), "pairs")
-    links = written(verified_links(tested, texts), "verified")
-    centres = 1
+    named = docs.select("doc_id", "text").join(involved.select("doc_id", "set_id"), "doc_id")
+    texts = written(named.groupBy("doc_id", "set_id").agg(F.first("text").alias("text")), "texts")
+
+    rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("met"), "set_id"))
+    close = f"100 * least(n_a, n_b) >= {PERCENT} * greatest(n_a, n_b)"
+    live = members.withColumn("component", F.col("set_id"))
+    links = tested = found = None
+    done, upto = 0, 1
     while True:
-        found = written(connected_components(links), "components")
-        placed = members.join(found.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-            "key", "set_id", "n_shingles", F.coalesce("component", "set_id").alias("component")
-        )
-        open_keys = (
-            placed.groupBy("key")
-            .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("size"))
-            .where("low < high and size > 2")
-            .select("key", "size")
-        )
-        live = written(placed.join(open_keys, "key"), "open-buckets")
-        largest = live.agg(F.max("size")).first()[0]
-        if largest is None or centres >= largest:
-            return found
-        centres *= 4
-        rank = F.row_number().over(Window.partitionBy("key").orderBy("set_id"))
-        chosen = live.withColumn("rank", rank).where(F.col("rank") <= centres)
-        chosen = chosen.select("key", F.col("set_id").alias("a"), F.col("n_shingles").alias("n_a"), F.col("component").alias("of_a"))
-        new = (
-            live.select("key", *side, "component")
-            .join(chosen, "key")
-            .where("a < b and component <> of_a")
+        centres = live.withColumn("rank", rank).where((F.col("rank") <= upto) & (F.col("rank") > done))
+        centres = centres.select("key", F.col("set_id").alias("c"), F.col("n_shingles").alias("n_a"), F.col("component").alias("of_c"))
+        pairs = (
+            live.select("key", F.col("set_id").alias("m"), F.col("n_shingles").alias("n_b"), "component")
+            .join(centres, "key")
+            .where("component <> of_c")
             .where(close)
-            .select("a", "b")
+            .select(F.least("c", "m").alias("a"), F.greatest("c", "m").alias("b"))
             .distinct()
-            .join(tested, ["a", "b"], "left_anti")
         )
-        new = written(new, "pairs")
-        tested = tested.union(new)
-        links = links.union(written(verified_links(new, texts), "verified"))
+        pairs = written(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
+        new = written(verified_links(pairs, texts), "verified")
+        if new.isEmpty():
+            return found
+        tested = pairs if tested is None else tested.union(pairs)
+        links = new if links is None else links.union(new)
+        found = written(connected_components(links), "components")
+        placed = members.join(found.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
+            "component", F.coalesce("component", "set_id")
+        )
+        mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        live = written(placed.where("size > 2").join(mixed.where("low < high").select("key"), "key"), "open-buckets")
+        done, upto = upto, upto + CENTRES
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
