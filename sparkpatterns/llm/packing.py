@@ -27,60 +27,67 @@ SLACK = 8
 #: Pieces of a class are numbered in this many independent groups.
 GROUPS = 256
 #: Words whose ids a worker remembers.
-CACHE_WORDS = 400_000
+CACHE_WORDS = 1_000_000
 #: Characters tokenized before their pieces are passed on.
 SLICE_CHARS = 4_000_000
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(definition: str) -> Tokenizer:
-    return Tokenizer.from_str(definition)
-
-
 class WordEncoder:
     """Token ids of texts as little-endian 32-bit integers, equal to those of ``tokenizer``.
 
-    For a byte-level BPE tokenizer that splits text in front of single spaces. Words between
-    single spaces are then encoded alone and remembered. Texts with runs of spaces or with the
-    text of a special token are encoded whole.
+    For byte-level BPE tokenizers that make a single line break a token of its own and put a
+    single space to the word behind it. Such words are encoded alone and remembered, those at the
+    start of a line with their line break. Texts with other white space, or with the text of a
+    special token, are encoded whole.
     """
 
     def __init__(self, definition: str):
-        self.tokenizer = _tokenizer(definition)
+        self.tokenizer = Tokenizer.from_str(definition)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes | None] = {}
         self.newline = self._ids("\n")
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
+    def _ids(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def _learn(self, words: list[str]) -> None:
-        """Encode new words joined by line breaks, which always form a token of their own
-        between two words, and cut the ids there."""
-        plain = [w for w in words if w and not any(c.isspace() for c in w)]
-        for at in range(0, len(plain), 2000):
-            part = plain[at : at + 2000]
-            ids = self._ids("\n".join(f" {w}" for w in part))
-            cuts = np.flatnonzero(ids == self.newline[0])
-            if len(cuts) != len(part) - 1:
-                plain = plain[:at]
-                break
-            for word, a, b in zip(part, [0, *(cuts + 1)], [*cuts, len(ids)]):
-                self.known[word] = ids[a:b].tobytes()
+        """Encode new words joined by line breaks and cut the ids there. Words that cannot stand
+        alone are remembered as None."""
+        plain = []
         for word in words:
-            if word not in self.known:
-                self.known[word] = self._ids(f" {word}").tobytes()
+            bare = word[1:] if word[:1] == "\n" else word
+            if bare.split() == [bare] and not any(s in bare for s in self.special):
+                plain.append(word)
+            else:
+                self.known[word] = None
+        for at in range(0, len(plain), 4000):
+            part = plain[at : at + 4000]
+            raw = self._ids("\n".join(w[1:] if w[0] == "\n" else f" {w}" for w in part))
+            cuts = (4 * np.flatnonzero(np.frombuffer(raw, "<u4") == np.frombuffer(self.newline, "<u4")[0])).tolist()
+            if len(cuts) != len(part) - 1:
+                raise ValueError("the tokenizer does not keep line breaks apart")
+            for word, a, b in zip(part, [0, *(c + 4 for c in cuts)], [*cuts, len(raw)]):
+                self.known[word] = self.newline + raw[a:b] if word[0] == "\n" else raw[a:b]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        whole = [not t or "  " in t or any(s in t for s in self.special) for t in texts]
-        parts = [[] if w else t.split(" ") for t, w in zip(texts, whole)]
+        # every text gets a line break in front, whose id is cut off again
+        parts = [f"\n{t}".replace("\n", " \n").split(" ")[1:] for t in texts]
         if len(self.known) > CACHE_WORDS:
             self.known.clear()
-        self._learn(list(set().union(*(p[1:] for p in parts)).difference(self.known)))
-        return [
-            self._ids(t).tobytes() if w else self._ids(p[0]).tobytes() + b"".join(map(self.known.__getitem__, p[1:]))
-            for t, p, w in zip(texts, parts, whole)
-        ]
+        self._learn(list(set().union(*parts).difference(self.known)))
+        out = []
+        for text, words in zip(texts, parts):
+            try:
+                out.append(b"".join(map(self.known.__getitem__, words))[4:])
+            except TypeError:  # a word that cannot stand alone
+                out.append(self._ids(text))
+        return out
+
+
+@lru_cache(maxsize=1)
+def word_encoder(definition: str) -> WordEncoder:
+    """The worker's encoder, which keeps its words from task to task."""
+    return WordEncoder(definition)
 
 
 def cut_lengths(tokens: int, capacity: int = CAPACITY) -> list[int]:
@@ -108,7 +115,7 @@ def tokenized_pieces(docs: DataFrame, definition: str, capacity: int = CAPACITY,
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(definition)
+        encoder = word_encoder(definition)
         for batch in batches:
             for at, texts in _slices(batch["text"]):
                 rows: list[tuple[int, int, int, int, bytes]] = []
