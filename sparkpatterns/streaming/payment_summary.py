@@ -2,20 +2,20 @@
 
 Plan:
 
-* Payments are read as a file stream (new Parquet files in arrival order).
-* Re-sent payments are exact copies, so they agree on ``(id, ingest_ts)``; a watermark on the
-  arrival time ``ingest_ts`` bounds the deduplication state.
-* Payments arriving weeks after ``trans_date`` still count in the month of ``trans_date``:
-  the summary is a stateful aggregate keyed by ``(month, country)``, which is small and is
-  never evicted, so late data is never dropped.
-* Each micro-batch appends the groups it changed, tagged with the batch id, to the summary
-  table. The current summary is the latest row per group. A batch replayed after a failure
-  appends identical rows, so restarts neither lose nor double count (the checkpoint holds the
-  source offsets and the aggregate state).
+* Payments are read as a file stream (new Parquet files as they land).
+* Every payment counts once, however late it arrives. Re-sent payments are exact copies and agree
+  on ``ingest_ts``, so the ids seen so far are kept in a table partitioned by arrival date, and a
+  micro-batch is compared only with the dates that it contains.
+* Each micro-batch adds the totals of its new payments under its batch id. The summary is the sum
+  over batches.
+* A batch replayed after a failure ignores what its earlier attempt wrote, and readers take one
+  attempt per batch, so restarts neither lose nor double count.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -37,12 +37,18 @@ def payment_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     return reader.parquet(source)
 
 
-def summary_updates(payments: DataFrame, status: str = "approved", dedupe_delay: str = "1 day") -> DataFrame:
-    """The streaming summary: deduplicated payments aggregated per month and country."""
-    # Watermarks need a zoned timestamp; the arrival time is only compared with itself.
-    arrivals = payments.withColumn("_arrival", F.col("ingest_ts").cast("timestamp"))
-    unique = arrivals.withWatermark("_arrival", dedupe_delay).dropDuplicates(["id", "_arrival"])
-    return payment_summary(unique, status)
+def _new_payments(batch: DataFrame, seen_dir: str, batch_id: int) -> DataFrame:
+    """The payments of a micro-batch, once each, that no earlier batch has counted."""
+    spark = batch.sparkSession
+    arrived = F.coalesce(F.to_date("ingest_ts"), F.lit("1970-01-01").cast("date"))
+    batch = batch.where("id is not null").distinct().withColumn("arrival_date", arrived)
+    if batch_id == 0:
+        return batch
+    # as many dates as the landed files span
+    dates = [r[0] for r in batch.select("arrival_date").distinct().collect()]
+    seen = spark.read.schema("id BIGINT, batch_id BIGINT, attempt BIGINT, arrival_date DATE").parquet(seen_dir)
+    seen = seen.where((F.col("batch_id") < batch_id) & F.col("arrival_date").isin(dates)).select("id", "arrival_date")
+    return batch.join(seen, ["id", "arrival_date"], "left_anti")
 
 
 def start_payment_summary(
@@ -54,21 +60,23 @@ def start_payment_summary(
     available_now: bool = False,
     processing_time: str = "1 minute",
     max_files_per_trigger: int | None = None,
-    dedupe_delay: str = "1 day",
 ) -> StreamingQuery:
     """Start (or resume, from ``checkpoint_dir``) the summary job writing to ``table_dir``.
 
     ``checkpoint_dir`` and ``table_dir`` should live in shared storage. With
     ``available_now`` the job processes what has landed and stops.
     """
-    updates = summary_updates(payment_stream(spark, source, max_files_per_trigger), status, dedupe_delay)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(table_dir)
+        part = f"batch_id={batch_id}/attempt={time.time_ns()}"
+        new = _new_payments(batch, f"{table_dir}/seen", batch_id).persist()
+        new.select("id", "arrival_date").write.partitionBy("arrival_date").parquet(f"{table_dir}/seen/{part}")
+        payment_summary(new, status).write.parquet(f"{table_dir}/totals/{part}")
+        new.unpersist()
 
     writer = (
-        updates.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
+        payment_stream(spark, source, max_files_per_trigger)
+        .writeStream.option("checkpointLocation", checkpoint_dir)
         .foreachBatch(write_batch)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
@@ -76,9 +84,8 @@ def start_payment_summary(
 
 
 def read_payment_summary(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current summary: the latest update of every ``(month, country)`` group."""
-    log = spark.read.parquet(table_dir)
-    latest = log.groupBy(*SUMMARY_KEYS).agg(
-        F.max_by(F.struct(*SUMMARY_VALUES), F.col("batch_id")).alias("v")
-    )
-    return latest.select(*SUMMARY_KEYS, *[F.col(f"v.{c}").alias(c) for c in SUMMARY_VALUES])
+    """The current summary per ``(month, country)``, from the last attempt of every batch."""
+    totals = spark.read.parquet(f"{table_dir}/totals")
+    last = totals.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    kept = totals.join(last, ["batch_id", "attempt"], "left_semi")
+    return kept.groupBy(*SUMMARY_KEYS).agg(*[F.sum(c).alias(c) for c in SUMMARY_VALUES])

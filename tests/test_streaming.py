@@ -30,6 +30,8 @@ def _arrivals():
     third = [
         (5, "US", "approved", 1, day(2024, 1, 20), at(2024, 2, 25, 8)),
         (6, "DE", "pending", 3, day(2024, 2, 27), at(2024, 2, 28, 8)),
+        (7, "US", "approved", 9, day(2024, 1, 8), at(2024, 1, 9, 8)),  # lands weeks behind the newest
+        (1, "US", "approved", 10, day(2024, 1, 5), at(2024, 1, 5, 10)),  # and so does this copy
     ]
     return [first, second, third]
 
@@ -69,12 +71,12 @@ def test_stream_restart_and_replay_count_each_payment_once(spark):
         _forget(os.path.join(ckpt, "offsets"), b)
         _forget(os.path.join(ckpt, "commits"), b)
     _forget(os.path.join(ckpt, "commits"), last_data)
-    logged = spark.read.parquet(table).count()
+    logged = spark.read.parquet(f"{table}/totals").count()
     _run(spark, landing, table, ckpt)
-    assert spark.read.parquet(table).count() > logged
+    assert spark.read.parquet(f"{table}/totals").count() > logged
 
     folder = write_tables(spark, {"payments": [r for rows in batches for r in rows]})
     expected = monthly_payment_summary(spark, folder)
     got = read_payment_summary(spark, table)
     assert normalise(got.collect()) == normalise(expected.collect())
-    assert got.where(F.col("month") == "2024-01").where(F.col("country") == "US").first().trans_count == 3
+    assert got.where(F.col("month") == "2024-01").where(F.col("country") == "US").first().trans_count == 4
