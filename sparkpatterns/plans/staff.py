@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkpatterns.operators.hierarchy import chain_to_root
@@ -23,9 +23,8 @@ def _employee(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "employee")
 
 
-def _join_null_safe(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    r = right.withColumnRenamed(key, "_rk")
-    return left.join(r, left[key].eqNullSafe(r["_rk"])).drop("_rk")
+#: Tasks over which the rows of one department are spread in a join.
+SALTS = 32
 
 
 def managers_with_reports(spark: SparkSession, data_dir: str, min_reports: int = 5) -> DataFrame:
@@ -151,28 +150,46 @@ SELECT department, employee_id, employee, salary FROM s WHERE r <= 3
 """
 
 
+def _salary_boundaries(emp: DataFrame, parts: int, boundaries: Sequence[int]) -> DataFrame:
+    """Employees at the given boundaries (1 .. parts - 1) of their department, cut into ``parts``
+    by salary, then id: the positions from ``b * size / parts`` to one beyond.
+
+    Salaries are counted per department first. Only the employees who earn a salary that holds a
+    boundary are then numbered, so a large department is never sorted as a whole.
+    """
+    emp = emp.where(F.col("salary").isNotNull()).select("employee_id", "department_id", "salary")
+    counts = emp.groupBy("department_id", "salary").agg(F.count(F.lit(1)).alias("n"))
+    dept = Window.partitionBy("department_id")
+    upto = dept.orderBy("salary").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = counts.select(
+        F.col("department_id").alias("_d"),
+        F.col("salary").alias("_s"),
+        (F.sum("n").over(upto) - F.col("n")).alias("before"),
+        F.sum("n").over(upto).alias("upto"),
+        F.sum("n").over(dept).alias("size"),
+    ).withColumn("boundary", F.explode(F.array(*[F.lit(b) for b in boundaries])))
+    reached = F.col("boundary") * F.col("size")
+    wanted = placed.withColumn("low", F.ceil(reached / parts)).withColumn("high", F.floor(reached / parts) + 1)
+    wanted = wanted.where((F.col("before") < F.col("high")) & (F.col("upto") >= F.col("low")))
+    ties = Window.partitionBy("department_id", "salary", "boundary").orderBy("employee_id")
+    found = emp.join(wanted, emp["department_id"].eqNullSafe(wanted["_d"]) & (emp["salary"] == wanted["_s"]))
+    ranked = found.withColumn("position", F.col("before") + F.row_number().over(ties))
+    return ranked.where(F.col("position").between(F.col("low"), F.col("high")))
+
+
 def median_salary_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The middle one (odd size) or two (even size) employees per department by salary, then id.
+    """The middle one (odd size) or two (even size) employees per department by salary, then id."""
+    return _salary_boundaries(_employee(spark, data_dir), 2, [1]).select("employee_id", "department_id", "salary")
 
-    Positions come from an ordered scan bucketed by ``(salary, id range)``, with the buckets
-    themselves scanned by salary range, so the large department is numbered by many tasks
-    whether its salaries are all distinct or heavily tied.
+
+def department_salary_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one or two employees at each quartile boundary of their department by salary, then id.
+
+    In a small department one employee can stand at several boundaries.
     """
-    emp = _employee(spark, data_dir).where(F.col("salary").isNotNull()).select(
-        "employee_id", "department_id", "salary"
-    )
-    ranked = prefix_scan(
-        emp,
-        order_by=[F.col("salary"), F.col("employee_id")],
-        buckets=[F.col("salary"), id_bucket("employee_id")],
-        partition_by=["department_id"],
-        coarse=lambda b: [id_bucket(b[0])],
+    return _salary_boundaries(_employee(spark, data_dir), 4, [1, 2, 3]).select(
+        "employee_id", "department_id", F.col("boundary").alias("quartile"), "salary"
     )
-    sizes = emp.groupBy("department_id").agg(F.count(F.lit(1)).alias("c"))
-    joined = _join_null_safe(ranked, sizes, "department_id")
-    c, pos = F.col("c"), F.col("position")
-    middle = F.when(c % 2 == 1, pos == (c + 1) / 2).otherwise((pos == c / 2) | (pos == c / 2 + 1))
-    return joined.where(middle).select("employee_id", "department_id", "salary")
 
 
 MEDIAN_SALARY_ROWS_SQL = """
@@ -188,11 +205,15 @@ WHERE (c % 2 = 1 AND k = (c + 1) // 2) OR (c % 2 = 0 AND k IN (c // 2, c // 2 +
 def department_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employee with the number of employees in its department (NULL is one department).
 
-    Sizes are an aggregate joined back null-safely, not a window over the big department.
+    Sizes are an aggregate joined back, not a window. The join key has a salt, and each size is
+    repeated per salt, so the employees of a large department meet it in many tasks.
     """
     emp = _employee(spark, data_dir).select("employee_id", "department_id")
     sizes = emp.groupBy("department_id").agg(F.count(F.lit(1)).alias("team_size"))
-    return _join_null_safe(emp, sizes, "department_id").select("employee_id", "team_size")
+    sizes = sizes.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = emp.withColumn("salt", F.pmod(F.hash("employee_id"), F.lit(SALTS)))
+    same = salted["department_id"].eqNullSafe(sizes["department_id"]) & (salted["salt"] == sizes["salt"])
+    return salted.join(sizes, same).select("employee_id", "team_size")
 
 
 DEPARTMENT_HEADCOUNT_SQL = """
