@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sparkpatterns.sources.storage import checkpoint_root
 
 
-def chain_to_root(nodes: DataFrame, id_col: str, parent_col: str, max_rounds: int = 64) -> DataFrame:
+def chain_to_root(nodes: DataFrame, id_col: str, parent_col: str) -> DataFrame:
     """For each node, the number of parent links to the top of its chain and that top node.
 
     A chain stops at a node whose parent is NULL or names no node. Nodes whose chain enters a
@@ -34,9 +34,7 @@ def chain_to_root(nodes: DataFrame, id_col: str, parent_col: str, max_rounds: in
         F.col("parent").isNull().alias("done"),
     ).checkpoint()
     active = state.where(~F.col("done")).count()
-    for _ in range(max_rounds):
-        if active == 0:
-            break
+    while active:
         hop = state.select(
             F.col("node").alias("h_node"), F.col("nxt").alias("h_nxt"), F.col("dist").alias("h_dist"), F.col("done").alias("h_done")
         )

@@ -126,7 +126,7 @@ def orders_per_visit_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("transactions_count")
     )
     hist = per_visit.groupBy("transactions_count").agg(F.count(F.lit(1)).alias("visits_count"))
-    top = per_visit.agg((F.coalesce(F.max("transactions_count"), F.lit(0)) + 1).alias("n"))
+    top = hist.agg((F.coalesce(F.max("transactions_count"), F.lit(0)) + 1).alias("n"))
     spine = integer_spine(top, [], "n").select((F.col("member") - 1).alias("transactions_count"))
     return spine.join(hist, "transactions_count", "left").select(
         "transactions_count", F.coalesce(F.col("visits_count"), F.lit(0)).cast("long").alias("visits_count")
@@ -175,14 +175,25 @@ def weekly_active_players(spark: SparkSession, data_dir: str, lg_k: int = HLL_LG
 
 def retention_curve(spark: SparkSession, data_dir: str, offsets: tuple[int, ...] = (1, 7, 30)) -> DataFrame:
     """Per install day: new players and the share active again exactly ``k`` days later, for each
-    offset ``k`` (columns ``day_<k>_retention``, half up to 2 decimals)."""
-    flags = cohort_returns(_activity(spark, data_dir), "player_id", "event_date", offsets)
+    offset ``k`` (columns ``day_<k>_retention``, half up to 2 decimals).
+
+    The share is NULL while day ``k`` lies after the last day of the data."""
+    activity = _activity(spark, data_dir)
+    flags = cohort_returns(activity, "player_id", "event_date", offsets)
+    last_day = activity.agg(F.max("event_date")).scalar()
     return flags.groupBy(F.col("first_day").alias("install_dt")).agg(
         F.count(F.lit(1)).alias("installs"),
         *[
             half_up_ratio(F.count_if(f"returned_{k}"), F.count(F.lit(1))).alias(f"day_{k}_retention")
             for k in offsets
         ],
+    ).select(
+        "install_dt",
+        "installs",
+        *[
+            F.when(F.date_add("install_dt", k) <= last_day, F.col(f"day_{k}_retention")).alias(f"day_{k}_retention")
+            for k in offsets
+        ],
     )
 
 
@@ -197,8 +208,8 @@ WITH d AS (SELECT DISTINCT player_id, event_date FROM activity),
      g AS (SELECT fd, count(*) AS n, count(*) FILTER (WHERE r1) AS k1, count(*) FILTER (WHERE r7) AS k7,
                   count(*) FILTER (WHERE r30) AS k30 FROM r GROUP BY fd)
 SELECT fd AS install_dt, n::BIGINT AS installs,
-       CAST(((200 * k1 + n) // (2 * n)) / 100.0 AS DECIMAL(5,2)) AS day_1_retention,
-       CAST(((200 * k7 + n) // (2 * n)) / 100.0 AS DECIMAL(5,2)) AS day_7_retention,
-       CAST(((200 * k30 + n) // (2 * n)) / 100.0 AS DECIMAL(5,2)) AS day_30_retention
+       CASE WHEN fd + 1 <= (SELECT max(event_date) FROM activity) THEN CAST(((200 * k1 + n) // (2 * n)) / 100.0 AS DECIMAL(5,2)) END AS day_1_retention,
+       CASE WHEN fd + 7 <= (SELECT max(event_date) FROM activity) THEN CAST(((200 * k7 + n) // (2 * n)) / 100.0 AS DECIMAL(5,2)) END AS day_7_retention,
+       CASE WHEN fd + 30 <= (SELECT max(event_date) FROM activity) THEN CAST(((200 * k30 + n) // (2 * n)) / 100.0 AS DECIMAL(5,2)) END AS day_30_retention
 FROM g
 """
