@@ -67,13 +67,3 @@ def call_pair_common_contacts(spark: SparkSession, data_dir: str, min_common: in
     return common.where(F.col("common") >= min_common).select(
         "user1_id", "user2_id", F.col("common").cast("long").alias("common_friend")
     )
-
-
-CALL_PAIR_COMMON_CONTACTS_SQL = """
-WITH e AS (SELECT DISTINCT least(from_id, to_id) AS a, greatest(from_id, to_id) AS b FROM calls
-           WHERE to_id IS NOT NULL AND from_id <> to_id),
-     adj AS (SELECT a AS x, b AS y FROM e UNION ALL SELECT b, a FROM e)
-SELECT e.a AS user1_id, e.b AS user2_id, count(*)::BIGINT AS common_friend
-FROM e JOIN adj p ON p.x = e.a JOIN adj q ON q.x = e.b AND q.y = p.y
-GROUP BY e.a, e.b HAVING count(*) >= 3
-"""
