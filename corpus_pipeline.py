@@ -35,7 +35,9 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def mix_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat documents of scarce languages until the token shares meet the target weights."""
     mixture = mixing.fit_mixture(docs, mixing.language_samples(docs), mixing.LANGUAGE_WEIGHTS)
-    used = mixture.apply(docs).where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"), F.lit(1))))
+    # an outer explode keeps every document at least once; it also adds no filter on the copies, which
+    # would be pushed below the classifier and repeat its work for every use of a posterior
+    used = mixture.apply(docs).withColumn("copy", F.explode_outer(F.array_repeat(F.lit(1), F.col("copies"))))
     return used.select(docs.columns)
 
 
