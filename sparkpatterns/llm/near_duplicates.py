@@ -32,6 +32,8 @@ WIDTH = 2
 
 #: Centres per bucket in every round of comparisons after the first, which has one.
 CENTRES = 8
+#: Counters for how common shingles are; those with equal low bits share one.
+COUNTERS = 1 << 20
 
 _SEEDS = mix(np.arange(1, 2 * KEYS * WIDTH + 1, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95)) | np.uint64(1)
 _PLACE = mix(np.arange(11, 11 + SHINGLE, dtype=np.uint64)) | np.uint64(1)
@@ -115,6 +117,66 @@ def verified_links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return with_both.select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long")
 
 
+def shingle_counts(texts: DataFrame) -> np.ndarray:
+    """How many of ``texts`` (text) have a shingle, by its low bits."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, dtype=np.int64)
+        for batch in batches:
+            for s in shingle_sets(batch["text"]):
+                np.add.at(counts, (s & np.uint64(COUNTERS - 1)).astype(np.int64), 1)
+        slots = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(counts[slots])], ["slot", "n"])
+
+    found = texts.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNTERS, dtype=np.int64)
+    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def crossing_pairs(texts: DataFrame) -> DataFrame:
+    """Pairs (a, b) of ``texts`` (set_id, component, text) from different components, among them
+    every pair that reaches the similarity.
+
+    With the shingles of each set in one common order, two similar sets share one of their first
+    ``100 - PERCENT`` percent, and behind the first shared one both have enough left for the
+    overlap they need. Rare shingles come first, so a passage that many texts share brings two
+    of them together only if the rest of both is small.
+    """
+    counts = shingle_counts(texts)
+
+    def first_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k, s in enumerate(shingle_sets(batch["text"])):
+                common = counts[(s & np.uint64(COUNTERS - 1)).astype(np.int64)]
+                order = np.argsort(common, kind="stable")[: len(s) * (100 - PERCENT) // 100 + 1]
+                # a shingle counted once is in no other set
+                place = np.flatnonzero(common[order] > 1)
+                row = np.full(len(place), k)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(s[order[place]].view(np.int64)), batch["set_id"].take(pa.array(row)), batch["component"].take(pa.array(row)),
+                     pa.array(np.full(len(place), len(s))), pa.array(len(s) - place)],
+                    ["shingle", "set_id", "component", "n", "left"],
+                )
+
+    entries = texts.select("set_id", "component", "text").mapInArrow(
+        first_shingles, "shingle long, set_id long, component long, n long, left long"
+    )
+    entries = written(entries, "first-shingles")
+    # of two components one is not the shingle's largest, so the sets of that one never meet each other
+    groups = entries.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("size"))
+    groups = groups.groupBy("shingle").agg(F.count(F.lit(1)).alias("parts"), F.max_by("component", "size").alias("largest"))
+    met = written(entries.join(groups.where("parts > 1").drop("parts"), "shingle"), "crossing-shingles")
+    one = met.where("component <> largest").select("shingle", F.col("set_id").alias("c"), F.col("component").alias("of_c"), F.col("n").alias("n_c"), F.col("left").alias("left_c"))
+    return (
+        met.join(one, "shingle")
+        .where("component <> of_c")
+        .where(f"{100 + PERCENT} * least(left, left_c) >= {PERCENT} * (n + n_c)")
+        .select(F.least("c", "set_id").alias("a"), F.greatest("c", "set_id").alias("b"))
+        .distinct()
+    )
+
+
 def linked_sets(sets: DataFrame, docs: DataFrame) -> DataFrame | None:
     """(set_id, component) for all shingle sets that take part in a link, or None without links.
 
@@ -124,7 +186,8 @@ def linked_sets(sets: DataFrame, docs: DataFrame) -> DataFrame | None:
     So the members of a bucket are compared with its centre, the member that meets most others
     over all tables, as an original meets its edited copies. What is linked is merged. While that
     goes on, buckets whose members still lie in different components get further centres, in the
-    same order; a bucket of up to ``CENTRES + 1`` members is thereby compared in full.
+    same order. Then the members of all buckets that still hold uncompared pairs from different
+    components are joined on their rarest shingles, which misses no similar pair.
     """
     key = F.explode(
         F.transform(
@@ -153,6 +216,10 @@ def linked_sets(sets: DataFrame, docs: DataFrame) -> DataFrame | None:
     live = members.withColumn("component", F.col("set_id"))
     links = tested = found = None
     done, upto = 0, 1
+
+    def untested(pairs: DataFrame) -> DataFrame:
+        return written(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
+
     while True:
         centres = live.withColumn("rank", rank).where((F.col("rank") <= upto) & (F.col("rank") > done))
         centres = centres.select("key", F.col("set_id").alias("c"), F.col("n_shingles").alias("n_a"), F.col("component").alias("of_c"))
@@ -164,11 +231,11 @@ def linked_sets(sets: DataFrame, docs: DataFrame) -> DataFrame | None:
             .select(F.least("c", "m").alias("a"), F.greatest("c", "m").alias("b"))
             .distinct()
         )
-        pairs = written(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
+        pairs = untested(pairs)
         new = written(verified_links(pairs, texts), "verified")
-        if new.isEmpty():
-            return found
         tested = pairs if tested is None else tested.union(pairs)
+        if new.isEmpty():
+            break
         links = new if links is None else links.union(new)
         found = written(connected_components(links), "components")
         placed = members.join(found.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
@@ -178,6 +245,16 @@ def linked_sets(sets: DataFrame, docs: DataFrame) -> DataFrame | None:
         live = written(placed.where("size > 2").join(mixed.where("low < high").select("key"), "key"), "open-buckets")
         done, upto = upto, upto + CENTRES
 
+    # with all but one member as centres, a bucket has been compared in full
+    apart = live.where(F.col("size") > upto + 1).select("set_id", "component").distinct()
+    apart = written(texts.join(apart, "set_id"), "texts-apart")
+    if apart.isEmpty():
+        return found
+    new = written(verified_links(untested(crossing_pairs(apart)), texts), "verified")
+    if new.isEmpty():
+        return found
+    return written(connected_components(new if links is None else links.union(new)), "components")
+
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id, kept.
