@@ -2,9 +2,9 @@
 
 Pages of one host come from a template. Tokens (tags at their place in the page, and texts of
 whole blocks) that occur equally often on every page of a host form an equivalence class. Classes
-that hold on enough pages and whose tokens keep their order are the template: nested in each other,
-they leave slots, which hold what differs from page to page. The main text is what stands in the
-slots of the article.
+that hold on enough pages are the template; what differs from page to page stands between them.
+The main text is what differs, without the parts marked as something else. Article elements narrow
+it down.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import html
 import json
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -39,9 +39,10 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 _SECTIONS = {"html", "head", "body", "main", "article", "section", "div", "nav", "header", "footer", "aside", "form", "button", "dialog", "menu", "figure", "table"}
 _BLOCKS = _SECTIONS | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li", "dl", "dt", "dd", "tr", "caption", "blockquote", "pre", "hr", "address", "figcaption", "fieldset", "details", "summary"}
 #: Elements and words of class names, ids and roles that mark parts beside the article.
-_BESIDE = {"head", "nav", "footer", "aside", "form", "button", "dialog", "menu"}
+_BESIDE = {"head", "nav", "footer", "aside", "button", "dialog", "menu"}
+#: Names such as no-sidebar describe the layout around a part, not the part.
 _BESIDE_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|banner|sponsor(?:ed)?|promo(?:tion)?|side-?bar|nav(?:bar|igation)?|menu|breadcrumbs?|"
+    r"(?:^|[\s_-])(?<!\bno[_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bwithout[_-])(?:ads?|adverts?|advertisements?|advertising|banner|sponsor(?:ed)?|promo(?:tion)?|side-?bar|nav(?:bar|igation)?|menu|breadcrumbs?|"
     r"footer|site-?header|page-?header|masthead|cookies?|consent|notices?|popup|modal|newsletter|subscribe|share|sharing|social|related|"
     r"comments?|replies|respond|disqus|complementary|contentinfo)(?:$|[\s_-])",
     re.IGNORECASE,
@@ -49,23 +50,27 @@ _BESIDE_WORDS = re.compile(
 
 
 class Block(NamedTuple):
-    """A block of text: its place (the path of sections around it), whether it lies in an article
-    and whether beside one, and its text."""
+    """A block of text: its place (the path of sections around it), the outermost article around it
+    (0 for none), whether it lies in an element that is never part of one, the forms and the elements
+    with telling names around it, and its text. Elements are numbered in page order."""
 
     place: str
-    article: bool
+    article: int
     beside: bool
+    marks: frozenset[int]
     text: str
 
 
-def parse(page: str) -> tuple[list[str], list[Block]]:
-    """The section tags of a page, each with its path, and its blocks of text, both in page order.
+def parse(page: str) -> tuple[list[str], list[Block], dict[int, frozenset[int]]]:
+    """The section tags of a page, each with its path, and its blocks of text, both in page order,
+    and the marks around each outermost article.
 
     Lenient: unclosed elements end with the section around them, stray end tags are ignored.
     """
     tags: list[str] = []
     blocks: list[Block] = []
-    stack = [("", "", False, False)]  # element, path, in an article, beside it
+    around: dict[int, frozenset[int]] = {}
+    stack = [("", "", 0, False, frozenset())]  # element, then as in a block
     text: list[str] = []
 
     def end_block() -> None:
@@ -92,14 +97,20 @@ def parse(page: str) -> tuple[list[str], list[Block]]:
                 del stack[depth:]
             continue
         marks = " ".join(a or b or c for a, b, c in _NAMES.findall(m[4]))
-        _, path, article, beside = stack[-1]
+        _, path, article, beside, marked = stack[-1]
+        number = len(tags) + 1
+        if not article and name in ("article", "main"):
+            article = number
+            around[article] = marked
         # a header inside an article holds its headline
-        beside = beside or name in _BESIDE or (name == "header" and not article) or bool(_BESIDE_WORDS.search(marks)) and name not in ("html", "body")
-        stack.append((name, f"{path}/{name}.{marks}" if marks else f"{path}/{name}", article or name in ("article", "main"), beside))
+        beside = beside or name in _BESIDE or (name == "header" and not article)
+        if name == "form" or name not in ("html", "body") and _BESIDE_WORDS.search(marks):
+            marked = marked | {number}
+        stack.append((name, f"{path}/{name}.{marks}" if marks else f"{path}/{name}", article, beside, marked))
         tags.append(stack[-1][1])
     text.append(page[at:])
     end_block()
-    return tags, blocks
+    return tags, blocks, around
 
 
 def _hash(token: str) -> int:
@@ -119,7 +130,7 @@ def page_tokens(pages: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for k, page in enumerate(batch["html"]):
-                tags, blocks = parse(page.as_py() or "")
+                tags, blocks, _ = parse(page.as_py() or "")
                 found = [(t, False) for t in tags] + [(f"{b.place}\n{b.text}", True) for b in blocks if not b.article]
                 first: dict = {}
                 for place, token in enumerate(found):
@@ -157,19 +168,48 @@ def templates(pages: DataFrame) -> DataFrame:
     return constant.groupBy("host").agg(F.to_json(F.sort_array(F.collect_list("token"))).alias("template"))
 
 
+def _size(blocks: Iterable[Block]) -> int:
+    return sum(len(b.text) for b in blocks)
+
+
 def main_blocks(page: str, template: frozenset[int] | set[int]) -> list[str]:
-    """The texts of the article's blocks in page order. Without an article element, all blocks
-    count that are neither marked as something else nor part of the template."""
-    blocks = [b for b in parse(page)[1] if not b.beside]
-    if any(b.article for b in blocks):
-        return [b.text for b in blocks if b.article]
-    return [b.text for b in blocks if not template or _hash(f"{b.place}\n{b.text}") not in template]
+    """The texts of the main text's blocks in page order: those that are neither marked as something
+    else nor part of the template, and of these only the articles' if there are any.
+
+    A mark does not count around most of a page that has next to nothing outside of marks, nor around
+    the longest article if no other is left and it is longer than all that is: such an element wraps
+    the page.
+    """
+    _, blocks, around = parse(page)
+    blocks = [b for b in blocks if not b.beside]
+    own = [b for b in blocks if not template or _hash(f"{b.place}\n{b.text}") not in template]
+    wraps: set[int] = set()
+    while True:
+        kept = [b for b in own if b.marks <= wraps]
+        if 10 * _size(kept) >= _size(own):
+            break
+        held = Counter()
+        for b in own:
+            for mark in b.marks - wraps:
+                held[mark] += len(b.text)
+        # the outermost of them comes first
+        most = min((mark for mark, n in held.items() if 2 * n > _size(own)), default=None)
+        if most is None:
+            break
+        wraps.add(most)
+    if around and not any(b.article for b in kept):
+        longest = max(around, key=lambda k: _size(b for b in own if b.article == k))
+        if _size(b for b in own if b.article == longest) > _size(kept):
+            wraps |= around[longest]
+            kept = [b for b in own if b.marks <= wraps]
+    articles = [b for b in kept if b.article]
+    return [b.text for b in articles or kept]
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """page_id, url, text and n_chars for every row of ``pages`` (page_id, url, html).
 
-    ``text`` holds the article's blocks, one per line; it is empty for pages without any, and for
+    ``text`` holds the main text's blocks, one per line; it is empty for pages without any, and for
     NULL html. Pages without a host, and hosts with few pages, have no template and go by their
     own marks alone.
     """
