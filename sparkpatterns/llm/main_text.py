@@ -4,7 +4,7 @@ Pages of one host come from a template. Tokens (tags at their place in the page,
 whole blocks) that occur equally often on every page of a host form an equivalence class. Classes
 that hold on enough pages are the template; what differs from page to page stands between them.
 The main text is what differs, without the parts marked as something else. Article elements narrow
-it down.
+it down where they hold most of it.
 """
 
 from __future__ import annotations
@@ -124,14 +124,14 @@ def host_of(url: str) -> Column:
 
 def page_tokens(pages: DataFrame) -> DataFrame:
     """(host, page, token, is_text, n, place) for ``pages`` (host, page, html): how often each token
-    occurs on a page, and where first. Blocks of an article are content and give no tokens."""
+    occurs on a page, and where first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for k, page in enumerate(batch["html"]):
                 tags, blocks, _ = parse(page.as_py() or "")
-                found = [(t, False) for t in tags] + [(f"{b.place}\n{b.text}", True) for b in blocks if not b.article]
+                found = [(t, False) for t in tags] + [(f"{b.place}\n{b.text}", True) for b in blocks]
                 first: dict = {}
                 for place, token in enumerate(found):
                     first.setdefault(token, place)
@@ -174,7 +174,7 @@ def _size(blocks: Iterable[Block]) -> int:
 
 def main_blocks(page: str, template: frozenset[int] | set[int]) -> list[str]:
     """The texts of the main text's blocks in page order: those that are neither marked as something
-    else nor part of the template, and of these only the articles' if there are any.
+    else nor part of the template, and of these only the articles' if they hold at least half.
 
     A mark does not count around most of a page that has next to nothing outside of marks, nor around
     the longest article if no other is left and it is longer than all that is: such an element wraps
@@ -183,6 +183,9 @@ def main_blocks(page: str, template: frozenset[int] | set[int]) -> list[str]:
     _, blocks, around = parse(page)
     blocks = [b for b in blocks if not b.beside]
     own = [b for b in blocks if not template or _hash(f"{b.place}\n{b.text}") not in template]
+    # an article that mostly recurs is one published at several addresses, not a part of the template
+    if 2 * _size(b for b in own if b.article) < _size(b for b in blocks if b.article):
+        own = [b for b in blocks if b.article or b in own]
     wraps: set[int] = set()
     while True:
         kept = [b for b in own if b.marks <= wraps]
@@ -203,7 +206,7 @@ def main_blocks(page: str, template: frozenset[int] | set[int]) -> list[str]:
             wraps |= around[longest]
             kept = [b for b in own if b.marks <= wraps]
     articles = [b for b in kept if b.article]
-    return [b.text for b in articles or kept]
+    return [b.text for b in (articles if 2 * _size(articles) >= _size(kept) else kept)]
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
