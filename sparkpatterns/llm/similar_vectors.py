@@ -19,9 +19,11 @@ from sparkpatterns.sources.tables import read_table
 
 #: Vectors with at least this cosine are linked.
 COSINE = 0.93
-#: Rotations, and bits in a substring. With 64 dimensions there are 8 * 4 tables; two vectors meet
-#: in one with probability 0.99 at the least cosine and 0.9999 at 0.97.
+#: Least rotations and tables, and bits in a substring. With 64 dimensions there are 8 * 4 tables; two
+#: vectors meet in one with probability 0.99 at the least cosine and 0.9999 at 0.97. Shorter vectors
+#: have fewer substrings and get more rotations.
 ROTATIONS = 8
+TABLES = 32
 BITS = 16
 #: Vectors the rotations are learned from.
 MAX_SAMPLE = 4000
@@ -122,7 +124,8 @@ def similar_vectors(vectors: DataFrame) -> DataFrame:
         sample = classes.where(F.size("embedding") == d).orderBy(F.xxhash64("id")).limit(MAX_SAMPLE).select("embedding").toArrow()
         x = unit(matrix(sample["embedding"]))
         centre = x.mean(axis=0) if len(x) > d else np.zeros(d)
-        models[d] = centre, [learn_rotation(x - centre, seed) for seed in range(ROTATIONS)]
+        rotations = max(ROTATIONS, -(-TABLES // max(d // BITS, 1)))
+        models[d] = centre, [learn_rotation(x - centre, seed) for seed in range(rotations)]
     schema = "h1 long, h2 int, id long, copies long, embedding array<float>, label int, keys array<int>"
     coded = written(
         classes.select("h1", "h2", F.col("id").cast("long"), "copies", F.col("embedding").cast("array<float>"), F.col("label").cast("int"))

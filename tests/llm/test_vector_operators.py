@@ -31,6 +31,18 @@ def test_similar_vectors_match_brute_force(spark):
     assert all(near[k].any() or (found[k].kept and not found[k].n_links) for k in range(len(x)))
 
 
+def test_short_vectors_near_the_least_cosine_are_found(spark):
+    pick = np.random.default_rng(9)
+    one, other = pick.normal(size=(2, 300, 16))
+    one /= np.linalg.norm(one, axis=1)[:, None]
+    other -= (one * other).sum(axis=1)[:, None] * one
+    other /= np.linalg.norm(other, axis=1)[:, None]
+    x = np.vstack([one, 0.935 * one + np.sqrt(1 - 0.935**2) * other])
+    rows = [(k, [float(v) for v in row], k % 300) for k, row in enumerate(x)]
+    got = similar_vectors.similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()
+    assert sum(r.n_links for r in got) >= 0.95 * len(x)
+
+
 def test_top_inner_products_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(top_inner_products, "SHARD_ROWS", 100)
     monkeypatch.setattr(top_inner_products, "BLOCK_ROWS", 20)
