@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkpatterns.operators.lookups import spread_lookup
+
 
 def undirected_edges(df: DataFrame, a: str, b: str, u: str = "u", v: str = "v") -> DataFrame:
     """Distinct undirected edges ``(u, v)`` with ``u < v``; NULL ends and self loops dropped."""
@@ -30,7 +32,8 @@ def common_neighbour_counts(edges: DataFrame, u: str = "u", v: str = "v") -> Dat
     degree = ends.groupBy("node").agg(F.count(F.lit(1)).alias("deg"))
     du = degree.select(F.col("node").alias(u), F.col("deg").alias("_du"))
     dv = degree.select(F.col("node").alias(v), F.col("deg").alias("_dv"))
-    ranked = edges.join(du, u).join(dv, v)
+    # a hub's edges are spread over tasks on their way to its degree
+    ranked = spread_lookup(spread_lookup(edges, du, u, by=v), dv, v, by=u)
     u_first = F.struct(F.col("_du"), F.col(u)) < F.struct(F.col("_dv"), F.col(v))
     oriented = ranked.select(
         F.when(u_first, F.col(u)).otherwise(F.col(v)).alias("src"),

@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkpatterns.operators.components import connected_components
 from sparkpatterns.operators.graphs import common_neighbour_counts, undirected_edges
+from sparkpatterns.operators.lookups import spread_lookup
 from sparkpatterns.sources import read_table
 
 
@@ -67,3 +69,14 @@ def call_pair_common_contacts(spark: SparkSession, data_dir: str, min_common: in
     return common.where(F.col("common") >= min_common).select(
         "user1_id", "user2_id", F.col("common").cast("long").alias("common_friend")
     )
+
+
+def calling_circles(spark: SparkSession, data_dir: str, min_common: int = 3) -> DataFrame:
+    """Users with close contacts (contacts that share at least ``min_common`` others), divided into
+    circles linked by such contacts: each user's circle, named by its smallest user, and its size."""
+    close = call_pair_common_contacts(spark, data_dir, min_common)
+    members = connected_components(close, "user1_id", "user2_id").select(
+        F.col("node").alias("user_id"), F.col("component").alias("circle_id")
+    )
+    sizes = members.groupBy("circle_id").agg(F.count(F.lit(1)).alias("circle_size"))
+    return spread_lookup(members, sizes, "circle_id", by="user_id").select("user_id", "circle_id", "circle_size")

@@ -7,13 +7,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from sparkpatterns.plans import activity, calls, league, payments, rides, shop, staff
+from sparkpatterns.loads import payments as payment_load
+from sparkpatterns.loads import prices as price_load
+from sparkpatterns.plans import activity, calls, customers, league, payments, pricing, rides, shop, staff
 
-MODULES = (payments, shop, staff, activity, rides, calls, league)
+MODULES = (payments, shop, pricing, customers, staff, activity, rides, calls, league, payment_load, price_load)
 
 
 def query_catalog() -> dict[str, Callable[..., DataFrame]]:
-    """Public functions of the plan modules whose first parameters are ``(spark, data_dir)`` and
+    """Public functions of the plan and load modules whose first parameters are ``(spark, data_dir)`` and
     whose other parameters all have defaults."""
     found = {}
     for mod in MODULES:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkpatterns.operators.hierarchy import chain_to_root
+from sparkpatterns.operators.hierarchy import chain_to_root, totals_below
 from sparkpatterns.operators.ordered import id_bucket, prefix_scan
 from sparkpatterns.operators.ranking import dense_top_k
 from sparkpatterns.operators.spines import literal_column
@@ -350,3 +350,15 @@ def reporting_chain_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     emp = _employee(spark, data_dir).select("employee_id", "manager_id")
     return chain_to_root(emp, "employee_id", "manager_id")
+
+
+def payroll_below_managers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every employee with somebody below it: its direct reports, all employees below it at any
+    level, and the sum of their salaries. Members of a loop are below each other.
+
+    See :func:`totals_below` for the plan.
+    """
+    below = totals_below(_employee(spark, data_dir), "employee_id", "manager_id", "salary")
+    return below.select(
+        "employee_id", F.col("direct").alias("direct_reports"), F.col("below").alias("all_reports"), F.col("total").alias("payroll")
+    )

@@ -14,21 +14,24 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.conftest import duckdb_over
 
-PLAN_MODULES = [
-    "payments",
-    "shop",
-    "staff",
-    "activity",
-    "rides",
-    "calls",
-    "league",
+QUERY_MODULES = [
+    "plans.payments",
+    "plans.shop",
+    "plans.pricing",
+    "plans.customers",
+    "plans.staff",
+    "plans.activity",
+    "plans.rides",
+    "plans.calls",
+    "plans.league",
+    "loads.payments",
 ]
 
 
 def _cases():
-    for mod_name in PLAN_MODULES:
+    for mod_name in QUERY_MODULES:
         try:
-            mod = importlib.import_module(f"sparkpatterns.plans.{mod_name}")
+            mod = importlib.import_module(f"sparkpatterns.{mod_name}")
         except ModuleNotFoundError:
             continue
         for attr in sorted(dir(mod)):

@@ -8,9 +8,9 @@ import os
 
 import pytest
 
-from sparkpatterns.plans import activity, calls, league, payments, rides, shop, staff
+from sparkpatterns.plans import activity, calls, customers, league, payments, pricing, rides, shop, staff
 
-MODULES = [payments, shop, staff, activity, rides, calls, league]
+MODULES = [payments, shop, pricing, customers, staff, activity, rides, calls, league]
 
 
 def _queries():
