@@ -6,21 +6,25 @@ re-read of a file and not the work before it.
 
 from __future__ import annotations
 
-import uuid
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, SparkSession
-
-from sparkpatterns.sources.storage import checkpoint_root
-
-
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder name under the shared checkpoint folder."""
-    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+from sparkpatterns.sources.storage import fresh_folder
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet to the shared checkpoint folder and read again."""
     spark = df.sparkSession
-    path = scratch_path(spark, name)
+    path = fresh_folder(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def bucketed(df: DataFrame, name: str, key: str) -> DataFrame:
+    """As :func:`written`, stored in buckets of ``key``, so that joins on it only move the other side."""
+    spark = df.sparkSession
+    path = fresh_folder(spark, name)
+    table = path.rsplit("/", 1)[1].replace("-", "_")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = df.repartition(buckets, key).write.format("parquet").bucketBy(buckets, key).sortBy(key)
+    writer.option("path", path).saveAsTable(table)
+    return spark.table(table)

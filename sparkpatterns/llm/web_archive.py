@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkpatterns.llm.scratch import scratch_path
+from sparkpatterns.sources.storage import fresh_folder
 from sparkpatterns.sources.tables import read_table
 
 #: Characters of payload in a segment, and records in an archive file.
@@ -205,6 +205,6 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pages written to archives and read back from them."""
-    path = scratch_path(spark, "archives")
+    path = fresh_folder(spark, "archives")
     write_archives(page_records(read_table(spark, data_dir, "pages")), path)
     return read_records(spark, path)

@@ -65,15 +65,21 @@ class Words(NamedTuple):
 
 def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(index of the first text, UTF-8 bytes, offsets) for runs of whole texts of bounded size.
-    NULL counts as empty; a single larger text forms a slice of its own."""
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    _, offsets, data = texts.buffers()
-    offsets = np.frombuffer(offsets, dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, dtype=np.uint8)
+    NULL counts as empty; a single larger text forms a slice of its own. Only one slice at a
+    time is copied."""
+    kind = np.int64 if pa.types.is_large_string(texts.type) else np.int32
+    if not len(texts) or pa.types.is_null(texts.type):
+        ends = np.zeros(len(texts) + 1, dtype=np.int64)
+    else:
+        ends = np.frombuffer(texts.buffers()[1], dtype=kind)[texts.offset : texts.offset + len(texts) + 1]
     at = 0
     while at < len(texts):
-        end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + SLICE_BYTES, side="right")) - 1)
-        yield at, data[offsets[at] : offsets[end]], offsets[at : end + 1] - offsets[at]
+        end = max(at + 1, int(np.searchsorted(ends, ends[at] + SLICE_BYTES, side="right")) - 1)
+        part = pc.fill_null(texts.slice(at, end - at).cast(pa.large_string()), "")
+        _, offsets, data = part.buffers()
+        offsets = np.frombuffer(offsets, dtype=np.int64)[part.offset : part.offset + len(part) + 1]
+        data = np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, dtype=np.uint8)
+        yield at, data[offsets[0] : offsets[-1]], offsets - offsets[0]
         at = end
 
 
