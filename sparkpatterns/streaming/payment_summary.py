@@ -1,56 +1,18 @@
-"""Monthly per-country payment summary, kept current while payments arrive as a stream.
-
-Plan:
-
-* Payments are read as a file stream (new Parquet files as they land).
-* Every payment counts once, however late it arrives. Re-sent payments are exact copies and agree
-  on ``ingest_ts``, so the ids seen so far are kept in a table partitioned by arrival date, and a
-  micro-batch is compared only with the dates that it contains.
-* Each micro-batch adds the totals of its new payments under its batch id. The summary is the sum
-  over batches.
-* A batch replayed after a failure ignores what its earlier attempt wrote, and readers take one
-  attempt per batch, so restarts neither lose nor double count.
-"""
+"""Monthly per-country payment summary, kept current while payments arrive as a stream."""
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sparkpatterns.plans.payments import payment_summary
+from sparkpatterns.streaming.once import payment_stream, read_totals, start_totals
 
-PAYMENTS_SCHEMA = (
-    "id BIGINT, country STRING, state STRING, amount BIGINT, trans_date DATE, ingest_ts TIMESTAMP_NTZ"
-)
 SUMMARY_KEYS = ["month", "country"]
 SUMMARY_VALUES = ["trans_count", "approved_count", "trans_total_amount", "approved_total_amount"]
 
 
-def payment_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming DataFrame of payments from Parquet files landing under ``source``."""
-    reader = spark.readStream.schema(PAYMENTS_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source)
-
-
-def _new_payments(batch: DataFrame, seen_dir: str, batch_id: int) -> DataFrame:
-    """The payments of a micro-batch, once each, that no earlier batch has counted."""
-    spark = batch.sparkSession
-    arrived = F.coalesce(F.to_date("ingest_ts"), F.lit("1970-01-01").cast("date"))
-    batch = batch.where("id is not null").distinct().withColumn("arrival_date", arrived)
-    if batch_id == 0:
-        return batch
-    # as many dates as the landed files span
-    dates = [r[0] for r in batch.select("arrival_date").distinct().collect()]
-    seen = spark.read.schema("id BIGINT, batch_id BIGINT, attempt BIGINT, arrival_date DATE").parquet(seen_dir)
-    seen = seen.where((F.col("batch_id") < batch_id) & F.col("arrival_date").isin(dates)).select("id", "arrival_date")
-    return batch.join(seen, ["id", "arrival_date"], "left_anti")
-
-
 def start_payment_summary(
     spark: SparkSession,
     source: str,
@@ -61,31 +23,14 @@ def start_payment_summary(
     processing_time: str = "1 minute",
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Start (or resume, from ``checkpoint_dir``) the summary job writing to ``table_dir``.
+    """Start or resume the summary job over the payment files landing under ``source``.
 
-    ``checkpoint_dir`` and ``table_dir`` should live in shared storage. With
-    ``available_now`` the job processes what has landed and stops.
+    See :func:`start_totals` for the folders and triggers.
     """
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        part = f"batch_id={batch_id}/attempt={time.time_ns()}"
-        new = _new_payments(batch, f"{table_dir}/seen", batch_id).persist()
-        new.select("id", "arrival_date").write.partitionBy("arrival_date").parquet(f"{table_dir}/seen/{part}")
-        payment_summary(new, status).write.parquet(f"{table_dir}/totals/{part}")
-        new.unpersist()
-
-    writer = (
-        payment_stream(spark, source, max_files_per_trigger)
-        .writeStream.option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(write_batch)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
+    stream = payment_stream(spark, source, max_files_per_trigger)
+    return start_totals(stream, lambda new: payment_summary(new, status), table_dir, checkpoint_dir, available_now, processing_time)
 
 
 def read_payment_summary(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current summary per ``(month, country)``, from the last attempt of every batch."""
-    totals = spark.read.parquet(f"{table_dir}/totals")
-    last = totals.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
-    kept = totals.join(last, ["batch_id", "attempt"], "left_semi")
-    return kept.groupBy(*SUMMARY_KEYS).agg(*[F.sum(c).alias(c) for c in SUMMARY_VALUES])
+    """The current summary per ``(month, country)``."""
+    return read_totals(spark, table_dir).groupBy(*SUMMARY_KEYS).agg(*[F.sum(c).alias(c) for c in SUMMARY_VALUES])

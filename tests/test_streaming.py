@@ -4,12 +4,20 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import tempfile
 
 from pyspark.sql import functions as F
 
 from sparkpatterns.plans.payments import monthly_payment_summary
-from sparkpatterns.streaming import read_payment_summary, start_payment_summary
+from sparkpatterns.streaming import (
+    PAYMENTS_SCHEMA,
+    payment_bursts,
+    read_payment_bursts,
+    read_payment_summary,
+    start_payment_bursts,
+    start_payment_summary,
+)
 from tests.compare import normalise
 from tests.tables import write_tables
 
@@ -80,3 +88,35 @@ def test_stream_restart_and_replay_count_each_payment_once(spark):
     got = read_payment_summary(spark, table)
     assert normalise(got.collect()) == normalise(expected.collect())
     assert got.where(F.col("month") == "2024-01").where(F.col("country") == "US").first().trans_count == 4
+
+
+def _bursts_by_hand(rows, minutes=30):
+    found = {}
+    for r in sorted({r[0]: r for r in rows}.values(), key=lambda r: r[5]):
+        own = found.setdefault(r[1], [])
+        if not own or r[5] - own[-1][1] > dt.timedelta(minutes=minutes):
+            own.append([r[5], r[5], 0, 0, 0])
+        own[-1][1] = r[5]
+        for k, more in enumerate((1, r[2] == "declined", r[3])):
+            own[-1][2 + k] += more
+    return sorted((str(c), *b) for c, bursts in found.items() for b in bursts)
+
+
+def test_bursts_grow_and_join_however_late_payments_are_read(spark):
+    # Made-up payments, some exactly 30 minutes apart, read newest first in three files.
+    pick = random.Random(4)
+    start, rows = dt.datetime(2024, 3, 1, 23, 0), []
+    for k in range(240):
+        at = start + dt.timedelta(minutes=10 * pick.randrange(900), microseconds=pick.choice([0, 0, 1]))
+        rows.append((k, pick.choice(["US", "DE", None]), pick.choice(["approved", "declined"]), k, at.date(), at))
+    rows += [(900, "SE", "approved", 1, start.date(), start), (901, "SE", "approved", 1, start.date(), start + dt.timedelta(minutes=30))]
+    rows += [(902, "FI", "approved", 1, start.date(), start), (903, "FI", "approved", 1, start.date(), start + dt.timedelta(minutes=30, microseconds=1))]
+    rows.sort(key=lambda r: r[5], reverse=True)
+    base = tempfile.mkdtemp(prefix="bursts-")
+    for i, part in enumerate((rows[::2], rows[1::2] + rows[:30:2], rows[:50])):
+        spark.createDataFrame(part, PAYMENTS_SCHEMA).coalesce(1).write.parquet(f"{base}/landing/arrival-{i}")
+        start_payment_bursts(spark, f"{base}/landing/*", f"{base}/table", f"{base}/checkpoint", available_now=True).awaitTermination()
+    columns = ["country", "burst_start", "burst_end", *("payments", "declined_payments", "total_amount")]
+    want = _bursts_by_hand(rows)
+    for got in (read_payment_bursts(spark, f"{base}/table"), payment_bursts(spark.createDataFrame(rows + rows[:9], PAYMENTS_SCHEMA))):
+        assert sorted((str(r[0]), *r[1:]) for r in got.select(columns).collect()) == want
