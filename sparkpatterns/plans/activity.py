@@ -61,15 +61,16 @@ SELECT fd AS install_dt, n::BIGINT AS installs, CAST(((200 * k + n) // (2 * n))
 def never_extreme_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players who never had a day's lowest or highest games count (ties count as extreme).
 
-    Daily bounds are a small per-day aggregate joined onto the rows; the per-player verdict is
-    a partial aggregate, so the very active player is combined map-side.
+    Daily bounds hold one row per calendar day, so they are sent to the rows wherever these lie;
+    the per-player verdict is a partial aggregate, so the very active player is combined map-side.
+    Rows without a games count are never extreme.
     """
     act = _activity(spark, data_dir).select("player_id", "event_date", "games_played")
     bounds = act.groupBy("event_date").agg(F.min("games_played").alias("lo"), F.max("games_played").alias("hi"))
-    flagged = act.join(bounds, "event_date").select(
+    flagged = act.join(F.broadcast(bounds), "event_date", "left").select(
         "player_id", ((F.col("games_played") == F.col("lo")) | (F.col("games_played") == F.col("hi"))).alias("x")
     )
-    calm = flagged.groupBy("player_id").agg(F.max("x").alias("x")).where(~F.col("x")).select("player_id")
+    calm = flagged.groupBy("player_id").agg(F.max("x").alias("x")).where(~F.coalesce("x", F.lit(False))).select("player_id")
     users = read_table(spark, data_dir, "app_users").select(F.col("users_id").alias("player_id"), "name")
     return calm.join(users, "player_id", "left")
 

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 
 from sparkpatterns.loads import payments as payment_load
 from sparkpatterns.loads import prices as price_load
-from sparkpatterns.plans import activity, calls, customers, league, payments, pricing, rides, shop, staff
+from sparkpatterns.plans import activity, calls, customers, league, payments, pricing, quality, rides, shop, staff
 
-MODULES = (payments, shop, pricing, customers, staff, activity, rides, calls, league, payment_load, price_load)
+MODULES = (payments, shop, pricing, customers, quality, staff, activity, rides, calls, league, payment_load, price_load)
 
 
 def query_catalog() -> dict[str, Callable[..., DataFrame]]:

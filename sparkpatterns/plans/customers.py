@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from sparkpatterns.functions.dates import month_label
 from sparkpatterns.functions.numeric import half_up_ratio
 from sparkpatterns.operators.baskets import pair_counts
+from sparkpatterns.operators.lookups import spread_lookup
+from sparkpatterns.operators.ordered import coarse_id_buckets, id_bucket, prefix_scan
 from sparkpatterns.plans.shop import from_cents, order_lines, spend_cents
 from sparkpatterns.sources import read_table
 
@@ -175,3 +177,47 @@ SELECT platform, product_category AS category, strftime(order_date, '%Y-%m') AS
 FROM (SELECT DISTINCT * FROM shop_orders) LEFT JOIN product USING (product_id)
 GROUP BY CUBE (platform, product_category, strftime(order_date, '%Y-%m')) HAVING count(*) > 0
 """
+
+
+def customer_rfm_scores(spark: SparkSession, data_dir: str, grades: int = 5) -> DataFrame:
+    """Every customer's latest order, number of orders and net spend, each scored from 1 to
+    ``grades`` by the share of customers that are strictly worse.
+
+    Customers are counted per value, and the counts are added up in value order by an ordered
+    scan, so no window holds all customers. A value that most customers have is joined back by
+    many tasks.
+    """
+    lines = order_lines(spark, data_dir, ["customer_id", "order_date", "quantity", "unit_price"])
+    per_order = lines.groupBy("customer_id", "order_id").agg(F.max("order_date").alias("day"), F.sum(spend_cents()).alias("cents"))
+    customers = per_order.groupBy("customer_id").agg(
+        F.unix_date(F.max("day")).cast("long").alias("recency"), F.count(F.lit(1)).alias("frequency"), F.sum("cents").alias("spend")
+    )
+    n = customers.agg(F.count(F.lit(1))).scalar()
+    scored = customers
+    for measure in ("recency", "frequency", "spend"):
+        counts = customers.groupBy(measure).agg(F.count(F.lit(1)).alias("n"))
+        ordered = prefix_scan(
+            counts, [F.col(measure)], [id_bucket(measure)], sums={"upto": F.col("n")}, position=None, coarse=coarse_id_buckets
+        )
+        score = 1 + F.floor(grades * (F.col("upto") - F.col("n")) / n)
+        scored = spread_lookup(scored, ordered.select(measure, score.cast("int").alias(f"{measure}_score")), measure, by="customer_id")
+    return scored.select(
+        "customer_id",
+        F.date_from_unix_date(F.col("recency").cast("int")).alias("last_order_date"),
+        F.col("frequency").alias("orders"),
+        from_cents(F.col("spend")).alias("net_spend"),
+        "recency_score",
+        "frequency_score",
+        "spend_score",
+    )
+
+
+CUSTOMER_RFM_SCORES_SQL = """
+WITH c AS (SELECT customer_id, max(order_date) AS last_order_date, count(DISTINCT order_id) AS orders,
+                  CAST(sum(quantity * unit_price) AS DECIMAL(20,2)) AS net_spend
+           FROM (SELECT DISTINCT * FROM shop_orders) GROUP BY customer_id)
+SELECT *, CAST(1 + 5 * (rank() OVER (ORDER BY last_order_date) - 1) // count(*) OVER () AS INTEGER) AS recency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY orders) - 1) // count(*) OVER () AS INTEGER) AS frequency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY net_spend) - 1) // count(*) OVER () AS INTEGER) AS spend_score
+FROM c
+"""
