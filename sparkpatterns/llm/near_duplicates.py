@@ -30,10 +30,6 @@ PERCENT = 75
 KEYS = 9
 WIDTH = 2
 
-#: Two sets are compared in full if at least so many of their ``2 * KEYS * WIDTH`` minhashes agree in the
-#: last byte. At a similarity of 0.75, 27 are expected, and fewer than 14 in three of a million pairs.
-ALIKE = 14
-
 #: Centres per bucket in every round of comparisons after the first, which has one.
 CENTRES = 8
 #: Counters for how common shingles are; those with equal low bits share one.
@@ -65,17 +61,12 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
                 yield np.zeros(0, dtype=np.uint64)
 
 
-def minhashes(shingles: np.ndarray) -> np.ndarray:
-    """The ``2 * KEYS * WIDTH`` minhashes of a set."""
+def minhash_keys(shingles: np.ndarray) -> np.ndarray:
+    """``2 * KEYS`` signed 64-bit keys of ``WIDTH`` minhashes each; the first half is one collection."""
     least = np.full(len(_SEEDS), np.iinfo(np.uint64).max, dtype=np.uint64)
     for at in range(0, len(shingles), 1 << 14):
         block = shingles[at : at + (1 << 14)]
         least = np.minimum(least, (_SEEDS[:, None] * (block ^ (_SEEDS[:, None] >> np.uint64(7)))).min(axis=1))
-    return least
-
-
-def minhash_keys(least: np.ndarray) -> np.ndarray:
-    """``2 * KEYS`` signed 64-bit keys of ``WIDTH`` minhashes each; the first half is one collection."""
     pairs = least.reshape(-1, WIDTH)
     key = pairs[:, 0].copy()
     for k in range(1, WIDTH):
@@ -84,21 +75,18 @@ def minhash_keys(least: np.ndarray) -> np.ndarray:
 
 
 def signatures(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_key, n_shingles, set_id, keys, sketch) per document. Equal shingle sets have
-    equal ``set_id``; it is NULL for empty sets. ``sketch`` has the last bytes of the minhashes."""
+    """(doc_id, text_key, n_shingles, set_id, keys) per document. Equal shingle sets have equal
+    ``set_id``; it is NULL for empty sets. ``text_key`` is a hash of the text."""
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, ids, keys, sketches = [], [], [], []
+            counts, ids, keys = [], [], []
             for s in shingle_sets(batch["text"]):
                 counts.append(len(s))
                 digest = hashlib.blake2b(s.tobytes(), digest_size=8).digest()
                 ids.append(int.from_bytes(digest, "little", signed=True) if len(s) else None)
-                least = minhashes(s) if len(s) else None
-                keys.append(minhash_keys(least) if len(s) else None)
-                # behind a finaliser, as the least products of an odd seed share low bits too often
-                sketches.append(mix(least).astype(np.uint8).view(np.int8) if len(s) else None)
+                keys.append(minhash_keys(s) if len(s) else None)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["doc_id"],
@@ -106,13 +94,12 @@ def signatures(docs: DataFrame) -> DataFrame:
                     pa.array(counts, pa.int64()),
                     pa.array(ids, pa.int64()),
                     pa.array(keys, pa.list_(pa.int64())),
-                    pa.array(sketches, pa.list_(pa.int8())),
                 ],
-                ["doc_id", "text_key", "n_shingles", "set_id", "keys", "sketch"],
+                ["doc_id", "text_key", "n_shingles", "set_id", "keys"],
             )
 
     return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
-        sign, f"doc_id {kind}, text_key long, n_shingles long, set_id long, keys array<long>, sketch array<tinyint>"
+        sign, f"doc_id {kind}, text_key long, n_shingles long, set_id long, keys array<long>"
     )
 
 
@@ -199,8 +186,8 @@ def crossing_pairs(texts: DataFrame) -> DataFrame:
 def linked_sets(sets: DataFrame, docs: DataFrame) -> DataFrame | None:
     """(set_id, component) for all shingle sets that take part in a link, or None without links.
 
-    ``sets`` holds (set_id, doc_id, text_key, n_shingles, keys, sketch), one row per distinct set;
-    ``docs`` the texts.
+    ``sets`` holds (set_id, doc_id, text_key, n_shingles, keys), one row per distinct set; ``docs``
+    the texts.
 
     Comparing all pairs of a large table bucket would be quadratic, and only the components matter.
     So the members of a bucket are compared with its centre, the member that meets most others
@@ -242,12 +229,6 @@ def linked_sets(sets: DataFrame, docs: DataFrame) -> DataFrame | None:
     def untested(pairs: DataFrame) -> DataFrame:
         return written(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
 
-    def alike(pairs: DataFrame) -> DataFrame:
-        agree = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
-        for side in ("a", "b"):
-            pairs = pairs.join(involved.select(F.col("set_id").alias(side), F.col("sketch").alias(f"sketch_{side}")), side)
-        return pairs.where(agree >= ALIKE).select("a", "b")
-
     while True:
         centres = live.withColumn("rank", rank).where((F.col("rank") <= upto) & (F.col("rank") > done))
         centres = centres.select("key", F.col("set_id").alias("c"), F.col("n_shingles").alias("n_a"), F.col("component").alias("of_c"))
@@ -260,7 +241,7 @@ def linked_sets(sets: DataFrame, docs: DataFrame) -> DataFrame | None:
             .distinct()
         )
         pairs = untested(pairs)
-        new = written(verified_links(alike(pairs), texts), "verified")
+        new = written(verified_links(pairs, texts), "verified")
         tested = pairs if tested is None else tested.union(pairs)
         if new.isEmpty():
             break
@@ -278,7 +259,7 @@ def linked_sets(sets: DataFrame, docs: DataFrame) -> DataFrame | None:
     apart = written(texts.join(apart, "set_id"), "texts-apart")
     if apart.isEmpty():
         return found
-    new = written(verified_links(alike(untested(crossing_pairs(apart))), texts), "verified")
+    new = written(verified_links(untested(crossing_pairs(apart)), texts), "verified")
     if new.isEmpty():
         return found
     return written(connected_components(new if links is None else links.union(new)), "components")
@@ -299,8 +280,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = written(
         signed.where("set_id is not null")
         .groupBy("set_id")
-        .agg(first_row.alias("first"), *[F.first(c).alias(c) for c in ("n_shingles", "keys", "sketch")])
-        .select("set_id", "first.doc_id", "first.text_key", "n_shingles", "keys", "sketch"),
+        .agg(first_row.alias("first"), *[F.first(c).alias(c) for c in ("n_shingles", "keys")])
+        .select("set_id", "first.doc_id", "first.text_key", "n_shingles", "keys"),
         "shingle-sets",
     )
     components = linked_sets(sets, docs)
