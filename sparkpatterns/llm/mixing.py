@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import json
 import math
+import warnings
 from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkpatterns.llm.samples import smallest_hashes
 from sparkpatterns.llm.scratch import written
 from sparkpatterns.sources.tables import read_table
 
@@ -28,7 +30,15 @@ EVIDENCE = 8
 #: Rates are fitted until each domain's total is this close to its target, relative to the target.
 TOLERANCE = 1e-6
 STEPS = 200
+#: Totals that move less than this in a step, relative to the domain's size, have settled.
+STILL = 1e-9
+#: A fit that ends further from a target than this, relative to it, gives a warning.
+MISS = 0.01
 ROOM = 0.02
+#: The domain of documents that belong to no weighted domain.
+OTHER = "other"
+#: The log prior of a domain without samples.
+NEVER = -1e6
 #: Target shares of the corpus' tokens by language.
 LANGUAGE_WEIGHTS = {"en": 0.55, "de": 0.15, "es": 0.15, "fr": 0.15}
 
@@ -43,11 +53,11 @@ def fit_domains(labelled: DataFrame, domains: list[str], most: int = MAX_LABELLE
     """Log priors and log word likelihoods per domain from ``labelled`` (text, domain).
 
     At most ``most`` rows are used, those with the smallest hashes of their text. The counts
-    that reach the driver are one per domain and feature. Domains without samples get an even
-    spread over the features.
+    that reach the driver are one per domain and feature. Domains without samples get no share of
+    any text; without any sample, all get the same.
     """
     known = labelled.where(F.col("domain").isin(domains)).select("text", "domain")
-    sample = known.withColumn("h", F.xxhash64("text")).orderBy("h", "domain").limit(most)
+    sample = smallest_hashes(known, most, "text", "domain")
     counts = (
         sample.select("domain", F.explode(_features()).alias("feature")).groupBy("domain", "feature").count().collect()
     )
@@ -55,8 +65,9 @@ def fit_domains(labelled: DataFrame, domains: list[str], most: int = MAX_LABELLE
     for r in counts:
         table[r["domain"]][r["feature"]] += r["count"]
     total = {d: sum(table[d]) for d in domains}
+    sampled = {r["domain"] for r in counts}
     return (
-        [math.log(total[d] / sum(total.values())) for d in domains],
+        [math.log(total[d] / sum(total.values())) if d in sampled or not sampled else NEVER for d in domains],
         [[round(math.log(x / total[d]), 4) for x in table[d]] for d in domains],
     )
 
@@ -82,6 +93,7 @@ def domain_posteriors(docs: DataFrame, domains: list[str], model: tuple[list[flo
 
 def fit_rates(docs: DataFrame, weights: Mapping[str, float]) -> Column:
     """The rate of each row of ``docs`` (tokens, posterior), as an expression over these columns.
+    Posteriors are in the order of ``weights``, with ``OTHER`` last.
 
     Projected gradient descent on the squared relative gaps between the domains' expected
     tokens and their targets, from rates of one. With each domain scaled by its size and each
@@ -89,29 +101,39 @@ def fit_rates(docs: DataFrame, weights: Mapping[str, float]) -> Column:
     posterior alone. One small aggregate runs per step.
 
     The target total is the smallest for which no domain has to shrink, and ``ROOM`` more for
-    documents between domains, so scarce domains are repeated and nothing is thrown away.
+    documents between domains, so scarce domains are repeated and nothing is thrown away. ``OTHER``
+    has no weight and keeps its size. Texts that all look alike may not allow every target; then
+    the rates come as close as they can, and a warning names the domains that miss theirs.
     """
     names = list(weights)
     share = [weights[d] / sum(weights.values()) for d in names]
-    p = [F.get("posterior", F.lit(k)) for k in range(len(names))]
+    p = [F.get("posterior", F.lit(k)) for k in range(len(names) + 1)]
 
     def totals(rate: Column) -> list[float]:
         row = docs.agg(*[F.coalesce(F.sum(F.col("tokens") * q * rate), F.lit(0.0)) for q in p]).first()
         return list(row)
 
-    rate = F.lit(1.0)
-    size = now = totals(rate)
+    size = now = totals(F.lit(1.0))
     if not sum(size):
-        return rate
+        return F.lit(1.0)
     goal = (1 + ROOM) * max(s / w for s, w in zip(size, share) if w > 0)
-    target = [goal * w for w in share]
-    for _ in range(STEPS):
-        gaps = [(x - t) / s if s else 0.0 for x, t, s in zip(now, target, size)]
-        if all(abs(x - t) <= TOLERANCE * max(t, 1.0) or not s for x, t, s in zip(now, target, size)):
-            break
-        step = sum((q * g for q, g in zip(p[1:], gaps[1:])), p[0] * gaps[0])
-        rate = F.greatest(F.lit(0.0), rate - step)
-        now = totals(rate)
+    target = [*(goal * w for w in share), (1 + ROOM) * size[-1]]
+    steps: list[list[float]] = []
+
+    def stepped(rate: Column, gaps: Column) -> Column:
+        moves = [q * F.get(gaps, F.lit(k)) for k, q in enumerate(p)]
+        return F.greatest(F.lit(0.0), rate - sum(moves[1:], moves[0]))
+
+    rate = F.lit(1.0)
+    while len(steps) < STEPS and any(s and abs(x - t) > TOLERANCE * max(t, 1.0) for x, t, s in zip(now, target, size)):
+        steps.append([(x - t) / s if s else 0.0 for x, t, s in zip(now, target, size)])
+        rate = F.aggregate(F.from_json(F.lit(json.dumps(steps)), "array<array<double>>"), F.lit(1.0), stepped)
+        last, now = now, totals(rate)
+        if all(abs(x - y) <= STILL * s for x, y, s in zip(last, now, size)):
+            break  # as close as these posteriors allow
+    missed = [d for d, x, t, s in zip([*names, OTHER], now, target, size) if s and abs(x - t) > MISS * max(t, 1.0)]
+    if missed:
+        warnings.warn(f"no rates found that bring these domains to their weights: {', '.join(missed)}", stacklevel=2)
     return rate
 
 
@@ -139,8 +161,14 @@ class Mixture(NamedTuple):
 
 
 def fit_mixture(docs: DataFrame, labelled: DataFrame, weights: Mapping[str, float]) -> Mixture:
-    """Fit the domain classifier on ``labelled`` (text, domain) and the rates on ``docs`` (text)."""
-    names = list(weights)
+    """Fit the domain classifier on ``labelled`` (text, domain) and the rates on ``docs`` (text).
+
+    All samples of domains without a weight stand for one more domain, ``OTHER``.
+    """
+    names = [*weights, OTHER]
+    labelled = labelled.where("domain is not null").withColumn(
+        "domain", F.when(F.col("domain").isin(list(weights)), F.col("domain")).otherwise(OTHER)
+    )
     classifier = fit_domains(labelled, names)
     scored = domain_posteriors(docs.select("text"), names, classifier).select("tokens", "posterior")
     return Mixture(names, classifier, fit_rates(written(scored, "posteriors"), weights))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparkpatterns.llm.samples import smallest_hashes
 from sparkpatterns.llm.words import split_words, text_slices
 from sparkpatterns.sources.tables import read_table
 
@@ -129,17 +130,13 @@ def fit_grades(
 def fit_quality(docs: DataFrame, ratings: DataFrame, max_rated: int = MAX_RATED) -> GradeModel:
     """Fit on rated documents: ``docs`` (doc_id, text) and ``ratings`` (doc_id, grade 0, 1, ..).
 
-    At most ``max_rated`` ratings are used, those with the smallest hashes of their id; the
-    driver receives only their features. Ratings without a grade, an id or a document are
+    At most ``max_rated`` ratings are used, those with the smallest hashes of their id, and as many
+    documents; the driver receives only their features. Ratings without a grade, an id or a document are
     ignored, and repeated ratings of a document count once each. Without any usable rating
     every text gets the same score and counts as good.
     """
-    chosen = (
-        ratings.select("doc_id", F.col("grade").cast("int").alias("grade"))
-        .where("doc_id is not null and grade >= 0")
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "grade")
-        .limit(max_rated)
-    )
+    usable = ratings.select("doc_id", F.col("grade").cast("int").alias("grade")).where("doc_id is not null and grade >= 0")
+    chosen = smallest_hashes(usable, max_rated, "doc_id", "grade")
     rated = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("grade", "text")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,7 +150,10 @@ def fit_quality(docs: DataFrame, ratings: DataFrame, max_rated: int = MAX_RATED)
                 )
                 at += len(own)
 
-    rows = sorted(map(tuple, rated.mapInArrow(encode, "grade int, words binary, dense binary").collect()))
+    encoded = rated.mapInArrow(encode, "grade int, words binary, dense binary")
+    # an id that many documents share brings them all
+    encoded = encoded.orderBy(F.xxhash64("words", "dense", "grade"), "grade").limit(max_rated)
+    rows = sorted(map(tuple, encoded.collect()))
     if not rows:
         return GradeModel(np.zeros(WORD_FEATURES + DENSE, dtype=np.float32), np.array([-1.0]))
     words = [np.frombuffer(r[1], dtype="<u4").astype(np.int64) for r in rows]

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparkpatterns.llm.samples import smallest_hashes
 from sparkpatterns.sources.tables import read_table
 
 #: Kinds of spans, in the order in which spans with equal starts are listed.
@@ -36,6 +37,9 @@ _CODE[[ord(c) for c in _ALPHABET]] = np.arange(len(_ALPHABET))
 
 #: Samples of each label that the models are trained on.
 MAX_SAMPLES = 20_000
+#: Ordinary in any corpus, though it may have no sample: numbers, also joined as in dates, and one
+#: character repeated.
+_PLAIN = [sign.join(f"{k:02}" for k in range(100)) for sign in ("", "-", "_", "/")] + [c * 40 for c in _ALPHABET]
 #: Mean log-likelihood ratio per character from which a token counts as random.
 RATIO = 1.0
 
@@ -73,7 +77,7 @@ def train_randomness(samples: Iterable[tuple[str, bool]]) -> RandomnessModel:
     """
     samples = list(samples)
     random = _chain((s for s, label in samples if label), 0.5)
-    ordinary = _chain((s for s, label in samples if not label), 0.01)
+    ordinary = _chain([s for s, label in samples if not label] + _PLAIN, 0.01)
     return RandomnessModel(np.log(random) - np.log(ordinary))
 
 
@@ -88,15 +92,12 @@ def find_base(text: str) -> list[tuple[int, int, str]]:
 
 
 def find_random(text: str, model: RandomnessModel, base: Sequence[tuple[int, int, str]] = ()) -> list[tuple[int, int, str]]:
-    """Random tokens outside the ``base`` spans: 20 characters or more, with letters and digits."""
+    """Random tokens of 20 characters or more outside the ``base`` spans."""
     found = []
     for m in _TOKEN.finditer(text):
-        token = m[0]
-        if token.isalpha() or token.isdigit() or not any(c.isdigit() for c in token) or not any(c.isalpha() for c in token):
-            continue
         if any(a < m.end() and m.start() < b for a, b, _ in base):
             continue
-        if model.score(token) >= RATIO:
+        if model.score(m[0]) >= RATIO:
             found.append((*m.span(), "random"))
     return found
 
@@ -109,18 +110,18 @@ def find_secrets(text: str, model: RandomnessModel) -> tuple[list[tuple[int, int
 
 def labelled_samples(docs: DataFrame, most: int = MAX_SAMPLES) -> list[tuple[str, bool]]:
     """Training samples from ``docs`` (text): values assigned to secret names are random, long
-    words without digits are ordinary.
+    words, joined words and numbers are ordinary.
 
-    At most ``most`` of each label, those with the smallest hashes; they are found where the
-    texts lie, and only the distinct smallest reach the driver.
+    At most ``most`` distinct ones of each label, those with the smallest hashes. An empty table
+    gives no samples.
     """
     text = F.coalesce("text", F.lit(""))
     secret = F.regexp_extract_all(text, F.lit("(?i)(?:password|passwd|secret|token|api_?key)[\"']? *[:=] *[\"']?([A-Za-z0-9+/_.=-]{16,})"), F.lit(1))
+    plain = F.regexp_extract_all(text, F.lit("[A-Za-z+/_=-]+|[0-9]+"), F.lit(0))
     samples = []
-    for found, label in ((secret, True), (F.split(text, "[^A-Za-z]+"), False)):
-        rows = docs.select(F.explode(found).alias("s")).where(F.length("s").between(8, 256))
-        rows = rows.distinct().orderBy(F.xxhash64("s"), "s").limit(most).collect()
-        samples += [(r.s, label) for r in rows]
+    for found, label in ((secret, True), (plain, False)):
+        strings = docs.select(F.explode(found).alias("s")).where(F.length("s").between(8, 256))
+        samples += [(r.s, label) for r in smallest_hashes(strings, most, "s", distinct=True).collect()]
     return samples
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkpatterns.llm.components import connected_components
+from sparkpatterns.llm.samples import smallest_hashes
 from sparkpatterns.llm.scratch import written
 from sparkpatterns.llm.vectors import matrix, usable
 from sparkpatterns.sources.tables import read_table
@@ -121,7 +122,7 @@ def similar_vectors(vectors: DataFrame) -> DataFrame:
     lengths = [r[0] for r in classes.select(F.size("embedding")).distinct().collect()]
     models = {}
     for d in lengths:
-        sample = classes.where(F.size("embedding") == d).orderBy(F.xxhash64("id")).limit(MAX_SAMPLE).select("embedding").toArrow()
+        sample = smallest_hashes(classes.where(F.size("embedding") == d), MAX_SAMPLE, "id").select("embedding").toArrow()
         x = unit(matrix(sample["embedding"]))
         centre = x.mean(axis=0) if len(x) > d else np.zeros(d)
         rotations = max(ROTATIONS, -(-TABLES // max(d // BITS, 1)))
