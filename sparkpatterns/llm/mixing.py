@@ -84,7 +84,8 @@ def domain_posteriors(docs: DataFrame, domains: list[str], model: tuple[list[flo
         total = F.aggregate("_features", F.lit(0.0), lambda s, f: s + F.get(table, f))
         return total * EVIDENCE / F.greatest("tokens", F.lit(EVIDENCE))
 
-    scores = [F.lit(prior) + evidence(table) for prior, table in zip(priors, weights)]
+    # no evidence outweighs the prior of a domain without samples
+    scores = [F.lit(prior) if prior == NEVER else F.lit(prior) + evidence(table) for prior, table in zip(priors, weights)]
     staged = staged.withColumn("_scores", F.array(*scores)).withColumn("_top", F.array_max("_scores"))
     staged = staged.withColumn("_scores", F.transform("_scores", lambda s: F.exp(s - F.col("_top"))))
     total = F.aggregate("_scores", F.lit(0.0), lambda a, b: a + b)
