@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -47,9 +49,10 @@ def user_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per app user with its activity, rides, orders, spend and calls.
 
     Every fact table contributes rows in one common shape: a user and the figures known from that
-    row. These rows and the users themselves are put under each other and summed once per user,
-    so tables never multiply each other's rows, and partial sums absorb a very active user
-    before the shuffle.
+    row. These rows are put under each other and summed once per user, so tables never multiply
+    each other's rows, and partial sums absorb a very active user before the shuffle. Roles come
+    in afterwards, when a user has one row of figures: text among the sums would make Spark sort
+    all facts instead of hashing them.
     """
     users = read_table(spark, data_dir, "app_users").select("users_id", "role", F.lit(True).alias("known"))
     activity = read_table(spark, data_dir, "activity").select("player_id", "event_date").distinct()
@@ -66,18 +69,17 @@ def user_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         orders.select(F.col("customer_id").alias("users_id"), one.alias("orders"), "cents"),
         calls.select(F.col("from_id").alias("users_id"), one.alias("calls_made")),
     ]
-    rows = users
-    for fact in facts:
-        rows = rows.unionByName(fact, allowMissingColumns=True)
-
-    def total(name: str):
-        return F.coalesce(F.sum(name), F.lit(0)).cast("long").alias(name)
-
-    profile = rows.groupBy("users_id").agg(
-        F.max("known").alias("known"),
-        F.max("role").alias("role"),
-        F.max("last_active_date").alias("last_active_date"),
-        *[total(c) for c in ("active_days", "rides_taken", "rides_driven", "orders", "cents", "calls_made")],
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), facts)
+    counted = ["active_days", "rides_taken", "rides_driven", "orders", "cents", "calls_made"]
+    figures = rows.groupBy("users_id").agg(F.max("last_active_date").alias("last_active_date"), *[F.sum(c).alias(c) for c in counted])
+    profile = (
+        users.unionByName(figures, allowMissingColumns=True)
+        .repartition("users_id")
+        .groupBy("users_id")
+        .agg(
+            *[F.max(c).alias(c) for c in ("known", "role", "last_active_date")],
+            *[F.coalesce(F.max(c), F.lit(0)).cast("long").alias(c) for c in counted],
+        )
     )
     return profile.where("known").select(
         "users_id", "role", "active_days", "last_active_date", "rides_taken", "rides_driven", "orders",

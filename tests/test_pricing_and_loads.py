@@ -190,6 +190,12 @@ def test_profiles_shuffle_once_after_the_tables_meet(spark, data_root):
     assert above.count("Exchange") == 1 and "Join" not in above
 
 
+def test_profiles_add_up_facts_without_sorting_them(spark, data_root):
+    plan = customers.user_profile(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    facts = plan[plan.index("Union") :]
+    assert "HashAggregate" in facts and "SortAggregate" not in facts and "Sort [" not in facts
+
+
 def test_all_cohort_revenue_sums_to_the_table(spark, data_root):
     for folder in ("sf0.01", "odd"):
         rows = customers.cohort_revenue(spark, f"{data_root}/{folder}").collect()
