@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -147,27 +149,53 @@ FROM cells
 """
 
 
+def _seen_first(cells: DataFrame, key: str, dims: Sequence[str], name: str) -> DataFrame:
+    """Distinct rows of ``key`` and three ``dims``, with a column ``{name}_{g}`` for every grouping
+    id ``g`` of their cube: 1 on one row of each key and group, else 0.
+
+    Adding the column up over a group gives the group's distinct keys. In three orders of the
+    dimensions every subset of them is a prefix, so a row only looks at the one before it.
+    """
+    seen = cells
+    for k in range(len(dims)):
+        order = [*dims[k:], *dims[:k]]
+        seen = seen.withColumn("before", F.lag(F.struct(*order)).over(Window.partitionBy(key).orderBy(*order)))
+        for n in range(4) if k == 0 else (1, 2):
+            same = [F.col("before").isNotNull(), *[F.col(c).eqNullSafe(F.col(f"before.{c}")) for c in order[:n]]]
+            first = F.col(key).isNotNull() & ~reduce(and_, same)
+            g = sum(1 << (len(dims) - 1 - dims.index(c)) for c in order[n:])
+            seen = seen.withColumn(f"{name}_{g}", first.cast("long"))
+    return seen.drop("before")
+
+
 def revenue_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, orders and customers by platform, product category and month, with all subtotals.
 
-    One pass gives every combination. ``all_*`` is true where a column is not grouped by, which
-    tells a subtotal from the group of lines without a platform or category. Lines are first
-    summed per order and product category, the finest rows that the distinct counts need.
+    ``all_*`` is true where a column is not grouped by, which tells a subtotal from the group of
+    lines without a platform or category. Orders and customers count once per group, so each is
+    marked on the first of its rows in every group. The marks and the revenue are summed per
+    platform, category and month, and only these few sums are combined to subtotals.
     """
     lines = order_lines(spark, data_dir, ["customer_id", "product_id", "order_date", "platform", "quantity", "unit_price"])
     product = read_table(spark, data_dir, "product").select("product_id", F.col("product_category").alias("category"))
-    per_order = (
-        lines.join(product, "product_id", "left")
-        .groupBy("order_id", "customer_id", "platform", "category", month_label(F.col("order_date")).alias("month"))
-        .agg(F.sum(spend_cents()).alias("cents"))
-    )
+    lines = lines.join(product, "product_id", "left").withColumn("month", F.trunc("order_date", "month"))
     dims = {"platform": "all_platforms", "category": "all_categories", "month": "all_months"}
-    return per_order.cube(*dims).agg(
+    marks = {name: [f"{name}_{g}" for g in range(1 << len(dims))] for name in ("orders", "customers")}
+
+    def cells(rows: DataFrame, *columns: str) -> DataFrame:
+        return rows.groupBy(*dims).agg(*[F.sum(c).alias(c) for c in columns])
+
+    per_order = lines.groupBy("order_id", *dims).agg(F.sum(spend_cents()).alias("cents"))
+    per_customer = lines.select("customer_id", *dims).distinct()
+    summed = cells(_seen_first(per_order, "order_id", [*dims], "orders"), "cents", *marks["orders"]).unionByName(
+        cells(_seen_first(per_customer, "customer_id", [*dims], "customers"), *marks["customers"]), allowMissingColumns=True
+    )
+    found = summed.cube(*dims).agg(
         *[(F.grouping(c) == 1).alias(name) for c, name in dims.items()],
         from_cents(F.sum("cents")).alias("revenue"),
-        F.count_distinct("order_id").alias("orders"),
-        F.count_distinct("customer_id").alias("customers"),
-    ).where("orders > 0")
+        *[F.get(F.array(*map(F.sum, of)), F.grouping_id().cast("int")).alias(name) for name, of in marks.items()],
+    )
+    return found.where("orders > 0").withColumn("month", month_label(F.col("month")))
 
 
 REVENUE_SUBTOTALS_SQL = """

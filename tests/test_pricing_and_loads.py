@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import random
 from decimal import Decimal
 
@@ -216,6 +217,29 @@ def test_subtotals_equal_the_sum_of_their_parts(spark, data_root):
     assert any(r.platform is None and not r.all_platforms for r in rows)
 
 
+def test_subtotals_count_orders_and_customers_once_without_copying_lines(spark):
+    rng = random.Random(5)
+    kinds = {k: rng.choice(["toys", "food", "tools"]) for k in range(8)}
+    lines = []
+    for n in range(300):
+        on, where = day(rng.randrange(90)), rng.choice(["mobile", "desktop", None])
+        lines.append((n % 60, n, 1, rng.choice([None, 1, 2, 3]), rng.randrange(10), on, None, 1, Decimal(n), where, "store1"))
+    folder = write_tables(spark, {"shop_orders": lines, "product": [(k, "p", kind, None, 1, 1, 1) for k, kind in kinds.items()]})
+    want: dict = {}
+    for row in lines:
+        cell = (row[9], kinds.get(row[4]), f"{row[5]:%Y-%m}")
+        for kept in itertools.product((True, False), repeat=3):
+            key = (*[c if k else None for c, k in zip(cell, kept)], *[not k for k in kept])
+            cents, orders, buyers = want.setdefault(key, [0, set(), set()])
+            want[key][0] = cents + row[8]
+            orders.add(row[0])
+            buyers.update({row[3]} - {None})
+    got = customers.revenue_subtotals(spark, folder)
+    assert {tuple(r[:6]): tuple(r[6:]) for r in got.collect()} == {k: (c, len(o), len(b)) for k, (c, o, b) in want.items()}
+    copied = [x for x in got._jdf.queryExecution().executedPlan().toString().splitlines() if "Expand [" in x]
+    assert copied and not any("order_id" in x or "customer_id" in x for x in copied)
+
+
 def test_an_order_takes_the_smallest_of_its_preferred_dates(spark):
     from sparkpatterns.plans import shop
 
