@@ -11,7 +11,7 @@ from sparkpatterns.llm.scratch import written
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (a, b): the smallest node it can reach.
 
-    Alternates two steps until nothing changes. The first hangs every larger neighbour of a node
+    Alternates two steps until every node hangs on the smallest one of its component. The first hangs every larger neighbour of a node
     on the smallest node of its neighbourhood, the second does the same with the smaller
     neighbours. Each step keeps the components and only shortens paths, so the number of rounds
     grows with the logarithm of the longest path. Neighbourhoods are only ever reduced to their
@@ -24,7 +24,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         .distinct(),
         "links",
     )
-    seen = None
     while True:
         both = edges.union(edges.select("v", "u"))
         low = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
@@ -35,10 +34,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         low = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(low, "u").select(F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("u"), F.col("m").alias("v"))
         edges = written(small.where("u <> v").distinct(), "small-star")
-        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == seen:
+        # done once no node hangs on two others, or on one and holds others itself
+        ends = edges.select("u", F.lit(1).alias("below"), F.lit(0).alias("above")).union(edges.select("v", F.lit(0), F.lit(1)))
+        unfinished = ends.groupBy("u").agg((F.sum("below") + F.max("above")).alias("ties")).where("ties > 1")
+        if not unfinished.agg(F.count(F.lit(1))).first()[0]:
             break
-        seen = now
     found = edges.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("component"))
     return own.select(F.col("a").alias("node")).join(found, "node", "left").select(
         "node", F.coalesce("component", "node").alias("component")

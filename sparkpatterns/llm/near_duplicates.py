@@ -32,6 +32,8 @@ WIDTH = 2
 
 #: Centres per bucket in every round of comparisons after the first, which has one.
 CENTRES = 8
+#: Most 64-bit words in the bitmap that finds the texts to compare.
+BITMAP_WORDS = 1 << 20
 #: Counters for how common shingles are; those with equal low bits share one.
 COUNTERS = 1 << 20
 
@@ -183,6 +185,35 @@ def crossing_pairs(texts: DataFrame) -> DataFrame:
     )
 
 
+def marked_texts(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``texts`` (.., text_key) with a key in ``keys`` (_key), and few others.
+
+    A bitmap of bounded size goes to the texts, so that those nobody asks for are never moved.
+    """
+
+    def word(key: str):
+        return F.shiftright(key, 6).bitwiseAND(F.lit(BITMAP_WORDS - 1))
+
+    marks = keys.groupBy(word("_key").alias("_word")).agg(F.expr("bit_or(shiftleft(1L, cast(_key & 63 AS INT)))").alias("_bits"))
+    found = texts.join(F.broadcast(marks), word("text_key") == F.col("_word"))
+    return found.where("getbit(_bits, cast(text_key & 63 AS INT)) = 1").select(texts.columns)
+
+
+def table_entries(sets: DataFrame) -> DataFrame:
+    """(key, set_id, size): the places of ``sets`` (set_id, keys) in the tables' buckets of ``size`` > 1.
+
+    Sets in one bucket agree in a key of each collection. So keys that no other set has are left
+    out first, and only the others are combined to buckets.
+    """
+    size = F.count(F.lit(1)).over(Window.partitionBy("key"))
+    keys = sets.select("set_id", F.posexplode("keys").alias("place", "half"))
+    keys = keys.select("set_id", (F.col("place") < KEYS).alias("first"), F.xxhash64("place", "half").alias("key"))
+    keys = keys.withColumn("size", size).where("size > 1")
+    held = keys.groupBy("set_id").agg(*[F.collect_list(F.when(F.col("first") == one, F.col("key"))).alias(name) for name, one in (("a", True), ("b", False))])
+    both = F.flatten(F.transform("a", lambda a: F.transform("b", lambda b: F.xxhash64(a, b))))
+    return held.select("set_id", F.explode(both).alias("key")).withColumn("size", size).where("size > 1").select("key", "set_id", "size")
+
+
 def linked_sets(sets: DataFrame, docs: DataFrame) -> DataFrame | None:
     """(set_id, component) for all shingle sets that take part in a link, or None without links.
 
@@ -196,19 +227,7 @@ def linked_sets(sets: DataFrame, docs: DataFrame) -> DataFrame | None:
     same order. Then the members of all buckets that still hold uncompared pairs from different
     components are joined on their rarest shingles, which misses no similar pair.
     """
-    key = F.explode(
-        F.transform(
-            F.sequence(F.lit(0), F.lit(KEYS * KEYS - 1)),
-            lambda t: F.xxhash64(
-                t,
-                F.get("keys", F.floor(t / KEYS).cast("int")),
-                F.get("keys", (t % KEYS + KEYS).cast("int")),
-            ),
-        )
-    )
-    entries = sets.select(key.alias("key"), "set_id")
-    shared = entries.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    entries = written(entries.join(shared, "key"), "table-entries")
+    entries = written(table_entries(sets), "table-entries")
     if entries.isEmpty():
         return None
     involved = entries.groupBy("set_id").agg(F.sum("size").alias("met"))
@@ -216,19 +235,23 @@ def linked_sets(sets: DataFrame, docs: DataFrame) -> DataFrame | None:
     members = written(entries.join(involved.select("set_id", "n_shingles", "met"), "set_id"), "table-members")
     # one text for each set that shares a bucket; only these texts are read from here on
     wanted = involved.select("set_id", F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
-    named = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    named = marked_texts(docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")), wanted.select("_key"))
     named = named.join(wanted, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")))
     texts = bucketed(named.groupBy("set_id").agg(F.first("text").alias("text")), "texts", "set_id")
 
     rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("met"), "set_id"))
     close = f"100 * least(n_a, n_b) >= {PERCENT} * greatest(n_a, n_b)"
     live = members.withColumn("component", F.col("set_id"))
-    links = tested = found = None
+    tested = found = None
     done, upto = 0, 1
 
     def untested(pairs: DataFrame) -> DataFrame:
         return written(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
 
+    def merged(new: DataFrame) -> DataFrame:
+        # what was linked before is one link from each set to its component
+        return new if found is None else found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(new)
+
     while True:
         centres = live.withColumn("rank", rank).where((F.col("rank") <= upto) & (F.col("rank") > done))
         centres = centres.select("key", F.col("set_id").alias("c"), F.col("n_shingles").alias("n_a"), F.col("component").alias("of_c"))
@@ -245,8 +268,7 @@ def linked_sets(sets: DataFrame, docs: DataFrame) -> DataFrame | None:
         tested = pairs if tested is None else tested.union(pairs)
         if new.isEmpty():
             break
-        links = new if links is None else links.union(new)
-        found = written(connected_components(links), "components")
+        found = written(connected_components(merged(new)), "components")
         placed = members.join(found.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
             "component", F.coalesce("component", "set_id")
         )
@@ -262,7 +284,7 @@ def linked_sets(sets: DataFrame, docs: DataFrame) -> DataFrame | None:
     new = written(verified_links(untested(crossing_pairs(apart)), texts), "verified")
     if new.isEmpty():
         return found
-    return written(connected_components(new if links is None else links.union(new)), "components")
+    return written(connected_components(merged(new)), "components")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
