@@ -30,8 +30,8 @@ PERCENT = 75
 KEYS = 9
 WIDTH = 2
 
-#: Centres per bucket in every round of comparisons after the first, which has one.
-CENTRES = 8
+#: A bucket gets a further centre if at least one in so many comparisons with the last one linked.
+WORTHWHILE = 2
 #: Most 64-bit words in the bitmap that finds the texts to compare.
 BITMAP_WORDS = 1 << 20
 #: Counters for how common shingles are; those with equal low bits share one.
@@ -214,6 +214,39 @@ def table_entries(sets: DataFrame) -> DataFrame:
     return held.select("set_id", F.explode(both).alias("key")).withColumn("size", size).where("size > 1").select("key", "set_id", "size")
 
 
+def with_centre(members: DataFrame, turn: int) -> DataFrame:
+    """``members`` with ``centre``, the member of rank ``turn`` in the same bucket, if that is still ``open``.
+
+    Every member gets one centre at most, so the rows stay as many however large a bucket is.
+    """
+    centre = F.when(F.col("open") & (F.col("rank") == turn), F.struct("set_id", "n_shingles", "component"))
+    return members.withColumn("centre", F.max(centre).over(Window.partitionBy("key")))
+
+
+def unfinished_buckets(members: DataFrame, found: DataFrame, turn: int) -> DataFrame:
+    """The ``members`` (with their centre of this ``turn``) of buckets that still hold uncompared
+    sets from different components, with the components of ``found``.
+
+    A bucket stays ``open`` if its centre was linked with enough of the sets compared with it.
+    At most a part of them is then left to compare, so all its comparisons together stay within
+    a fixed multiple of its members, and the number of turns within a logarithm.
+    """
+    now = found.select(F.col("node").alias("set_id"), F.col("component").alias("now"))
+    placed = members.where(F.col("size") > turn + 1).join(now, "set_id", "left").withColumn("now", F.coalesce("now", "set_id"))
+    bucket = Window.partitionBy("key")
+    hub = F.max(F.when(F.col("rank") == turn, F.col("now"))).over(bucket)
+    compared = F.col("component") != F.col("centre.component")
+    placed = placed.withColumn("hub", hub).select(
+        "key", "set_id", "size", "n_shingles", "rank",
+        F.col("now").alias("component"),
+        (F.min("now").over(bucket) < F.max("now").over(bucket)).alias("mixed"),
+        F.count_if(compared).over(bucket).alias("compared"),
+        F.count_if(compared & (F.col("now") == F.col("hub"))).over(bucket).alias("linked"),
+    )
+    worthwhile = (F.col("linked") > 0) & (F.col("linked") * WORTHWHILE >= F.col("compared"))
+    return placed.where("mixed").withColumn("open", worthwhile).drop("mixed", "compared", "linked")
+
+
 def linked_sets(sets: DataFrame, docs: DataFrame) -> DataFrame | None:
     """(set_id, component) for all shingle sets that take part in a link, or None without links.
 
@@ -222,28 +255,28 @@ def linked_sets(sets: DataFrame, docs: DataFrame) -> DataFrame | None:
 
     Comparing all pairs of a large table bucket would be quadratic, and only the components matter.
     So the members of a bucket are compared with its centre, the member that meets most others
-    over all tables, as an original meets its edited copies. What is linked is merged. While that
-    goes on, buckets whose members still lie in different components get further centres, in the
-    same order. Then the members of all buckets that still hold uncompared pairs from different
-    components are joined on their rarest shingles, which misses no similar pair.
+    over all tables, as an original meets its edited copies. What is linked is merged. Buckets
+    where that linked many members, but not all, get a further centre, in the same order. Then
+    the members of all buckets that still hold uncompared pairs from different components are
+    joined on their rarest shingles, which misses no similar pair.
     """
     entries = written(table_entries(sets), "table-entries")
     if entries.isEmpty():
         return None
     involved = entries.groupBy("set_id").agg(F.sum("size").alias("met"))
     involved = written(involved.join(sets.drop("keys"), "set_id"), "involved-sets")
-    members = written(entries.join(involved.select("set_id", "n_shingles", "met"), "set_id"), "table-members")
+    rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("met"), "set_id"))
+    members = entries.join(involved.select("set_id", "n_shingles", "met"), "set_id").withColumn("rank", rank).drop("met")
     # one text for each set that shares a bucket; only these texts are read from here on
     wanted = involved.select("set_id", F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
     named = marked_texts(docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")), wanted.select("_key"))
     named = named.join(wanted, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")))
     texts = bucketed(named.groupBy("set_id").agg(F.first("text").alias("text")), "texts", "set_id")
 
-    rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("met"), "set_id"))
-    close = f"100 * least(n_a, n_b) >= {PERCENT} * greatest(n_a, n_b)"
-    live = members.withColumn("component", F.col("set_id"))
+    close = f"100 * least(n_shingles, centre.n_shingles) >= {PERCENT} * greatest(n_shingles, centre.n_shingles)"
+    live = members.withColumn("component", F.col("set_id")).withColumn("open", F.lit(True))
     tested = found = None
-    done, upto = 0, 1
+    turn = 0
 
     def untested(pairs: DataFrame) -> DataFrame:
         return written(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
@@ -253,14 +286,12 @@ def linked_sets(sets: DataFrame, docs: DataFrame) -> DataFrame | None:
         return new if found is None else found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(new)
 
     while True:
-        centres = live.withColumn("rank", rank).where((F.col("rank") <= upto) & (F.col("rank") > done))
-        centres = centres.select("key", F.col("set_id").alias("c"), F.col("n_shingles").alias("n_a"), F.col("component").alias("of_c"))
+        turn += 1
+        live = written(with_centre(live, turn), "table-members")
         pairs = (
-            live.select("key", F.col("set_id").alias("m"), F.col("n_shingles").alias("n_b"), "component")
-            .join(centres, "key")
-            .where("component <> of_c")
+            live.where("component <> centre.component")
             .where(close)
-            .select(F.least("c", "m").alias("a"), F.greatest("c", "m").alias("b"))
+            .select(F.least("centre.set_id", "set_id").alias("a"), F.greatest("centre.set_id", "set_id").alias("b"))
             .distinct()
         )
         pairs = untested(pairs)
@@ -269,15 +300,12 @@ def linked_sets(sets: DataFrame, docs: DataFrame) -> DataFrame | None:
         if new.isEmpty():
             break
         found = written(connected_components(merged(new)), "components")
-        placed = members.join(found.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
-            "component", F.coalesce("component", "set_id")
-        )
-        mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        live = written(placed.where("size > 2").join(mixed.where("low < high").select("key"), "key"), "open-buckets")
-        done, upto = upto, upto + CENTRES
+        live = written(unfinished_buckets(live, found, turn), "open-buckets")
+        if live.where("open").isEmpty():
+            break
 
     # with all but one member as centres, a bucket has been compared in full
-    apart = live.where(F.col("size") > upto + 1).select("set_id", "component").distinct()
+    apart = live.where(F.col("size") > turn + 1).select("set_id", "component").distinct()
     apart = written(texts.join(apart, "set_id"), "texts-apart")
     if apart.isEmpty():
         return found
